@@ -236,3 +236,174 @@ def popularity_eval_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popularity baseline on the temporal split, scored on val and test."""
     from tastegraph.plans.evaluation import evaluate_popularity
     return evaluate_popularity(spark, written_split(spark, data_dir, "temporal"), TOP_N)
+
+
+# ---- similar users -------------------------------------------------------
+
+def _similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tastegraph.operators.similarity import user_movies
+    return user_movies(read_ratings(spark, data_dir), SIMILARITY_MIN_RATINGS)
+
+
+def user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binary movie vectors of users with at least 2500 rows."""
+    from tastegraph.operators.similarity import user_vectors as vectors
+    return vectors(read_ratings(spark, data_dir), SIMILARITY_MIN_RATINGS)
+
+
+def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-table MinHash signatures of active users."""
+    from tastegraph.operators.similarity import minhash_signatures as signatures
+    return signatures(_similar_movies(spark, data_dir), 5, 42)
+
+
+def lsh_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MinHash candidate pairs of active users, scored exactly."""
+    from tastegraph.operators.similarity import lsh_similar_pairs as pairs
+    return pairs(read_ratings(spark, data_dir), SIMILARITY_MIN_RATINGS, 5, 42)
+
+
+def similar_pairs_report(spark: SparkSession, data_dir: str, path: str | None = None) -> tuple[str, DataFrame]:
+    """Top 100 MinHash pairs written as a CSV report; returns its folder and the pairs read back."""
+    from tastegraph.operators.similarity import lsh_similar_pairs as pairs, top_pairs
+    from tastegraph.sources.reports import read_pairs_report, write_pairs_report
+    top = top_pairs(pairs(read_ratings(spark, data_dir), SIMILARITY_MIN_RATINGS, 5, 42), TOP_N)
+    path = write_pairs_report(top, path or work_dir(spark, "similar-pairs"))
+    return path, read_pairs_report(spark, path)
+
+
+def top_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most similar MinHash pairs, written as a CSV report and read back."""
+    return similar_pairs_report(spark, data_dir)[1]
+
+
+def top_similar_users_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact 100 most similar pairs of active users."""
+    from tastegraph.operators.similarity import exact_top_pairs
+    return exact_top_pairs(_similar_movies(spark, data_dir), TOP_N)
+
+
+def user_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most similar other users for each active user."""
+    from tastegraph.operators.similarity import nearest_neighbors
+    return nearest_neighbors(_similar_movies(spark, data_dir), 10)
+
+
+def lsh_recall_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall of the MinHash search per Jaccard band."""
+    from tastegraph.operators.similarity import lsh_recall
+    return lsh_recall(_similar_movies(spark, data_dir), 5, 42)
+
+
+def co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both users' ratings of shared movies for the exact top pairs."""
+    from tastegraph.operators.correlation import co_ratings as co
+    return co(top_similar_users_exact(spark, data_dir), read_ratings(spark, data_dir))
+
+
+def pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of each exact top pair."""
+    from tastegraph.operators.correlation import pair_correlation as corr
+    return corr(co_ratings(spark, data_dir))
+
+
+def random_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100 seeded random pairs of users."""
+    from tastegraph.operators.correlation import random_user_pairs as draw
+    return draw(read_ratings(spark, data_dir).select("user_id"), TOP_N, 42)
+
+
+def cohort_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean Pearson of the top MinHash pairs against 100 random pairs, written as a CSV report."""
+    from tastegraph.operators.correlation import cohort_correlation as cohorts, random_user_pairs as draw
+    from tastegraph.sources.reports import read_pairs_report, write_cohort_report
+    ratings = read_ratings(spark, data_dir)
+    report_path, _ = similar_pairs_report(spark, data_dir)
+    top = read_pairs_report(spark, report_path).select(F.lit("top_100_pairs").alias("pair_type"), "user_1", "user_2")
+    rand = draw(ratings.select("user_id"), TOP_N, 42).select(
+        F.lit("random_100_pairs").alias("pair_type"), "user_1", "user_2")
+    summary = cohorts(top.unionByName(rand), ratings, ["top_100_pairs", "random_100_pairs"])
+    return write_cohort_report(spark, summary, work_dir(spark, "cohort-correlation"))
+
+
+def csv_result_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact top pairs written as a CSV report and read back with inferred types."""
+    from tastegraph.sources.reports import read_pairs_report_inferred, write_pairs_report
+    path = write_pairs_report(top_similar_users_exact(spark, data_dir), work_dir(spark, "pairs-roundtrip"))
+    return read_pairs_report_inferred(spark, path)
+
+
+# ---- ALS -----------------------------------------------------------------
+
+def _random_parts(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, DataFrame, DataFrame]:
+    path = written_split(spark, data_dir, "random", show=False)
+    return (path, *(splits_io.read_split(spark, path, label) for label in splits.LABELS))
+
+
+def _published_model(spark: SparkSession, data_dir: str):
+    from tastegraph.operators import als
+    path, train, _, test = _random_parts(spark, data_dir)
+    return als.fit_als(train, rank=100, reg_param=0.05, max_iter=20, seed=42), train, test
+
+
+def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE of every grid point on the random split, the winner flagged."""
+    from tastegraph.operators import als
+    from tastegraph.plans.evaluation import ALS_ITERS, ALS_RANKS, ALS_REGS
+    _, train, val, _ = _random_parts(spark, data_dir)
+    results, _ = als.grid_search(train, val, ALS_RANKS, ALS_REGS, ALS_ITERS, 42)
+    return als.grid_table(spark, results)
+
+
+def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User and movie factors at rank 100, regularisation 0.05."""
+    from tastegraph.operators import als
+    fitted, _, _ = _published_model(spark, data_dir)
+    return als.factors(fitted)
+
+
+def als_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions of the rank-100 model; unseen users and movies dropped."""
+    from tastegraph.operators import als
+    fitted, _, test = _published_model(spark, data_dir)
+    return fitted.predict(als.model_rows(test)).select("user_id", "movie_id", "rating", "prediction")
+
+
+def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 100 movies per train user by predicted score, written as a table and read back."""
+    from tastegraph.operators import als
+    from tastegraph.sources.keyed import write_keyed
+    fitted, _, _ = _published_model(spark, data_dir)
+    return write_keyed(als.recommend(fitted, TOP_N), work_dir(spark, "als-recommendations"), ["user_id", "rank"])
+
+
+def als_unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 100 unseen movies per train user by predicted score."""
+    from tastegraph.operators import als
+    fitted, train, _ = _published_model(spark, data_dir)
+    return als.recommend_unseen(fitted, train, TOP_N)
+
+
+def als_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temporal test rows a model trained on the temporal train split can score."""
+    from tastegraph.operators import als
+    train, _, test = _temporal_parts(spark, data_dir)
+    return als.scoreable_rows(train, test)
+
+
+def als_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tuned ALS on the random split: chosen point, test RMSE and ranking metrics at 100."""
+    from tastegraph.plans.evaluation import als_scores
+    return als_scores(spark, written_split(spark, data_dir, "random", show=False), top_n=TOP_N)
+
+
+def als_eval_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tuned ALS on the temporal split."""
+    from tastegraph.plans.evaluation import als_scores
+    return als_scores(spark, written_split(spark, data_dir, "temporal", show=False), top_n=TOP_N)
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popularity against tuned ALS on the random split's test rows."""
+    from tastegraph.plans.evaluation import compare_models
+    return compare_models(spark, written_split(spark, data_dir, "random", show=False), top_n=TOP_N)
