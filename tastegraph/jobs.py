@@ -407,3 +407,32 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popularity against tuned ALS on the random split's test rows."""
     from tastegraph.plans.evaluation import compare_models
     return compare_models(spark, written_split(spark, data_dir, "random", show=False), top_n=TOP_N)
+
+
+# ---- export lines, catalogue and incremental merge ------------------------
+
+def export_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating export line validated; good lines typed, bad lines quarantined with their text."""
+    from tastegraph.sources.export_lines import files_named, parse_rating_lines
+    from tastegraph.sources.quality import write_quarantine
+    lines = files_named(read_table(spark, data_dir, "export_lines"), "ratings_")
+    checked = parse_rating_lines(lines)
+    written = write_quarantine(spark, checked, work_dir(spark, "export-quarantine"))
+    return written.select("source_file", "line_no", "reason", "user_id", "movie_id", "rating", "rated_epoch")
+
+
+def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue export updates merged into the stored movie table by movie id."""
+    from tastegraph.sources.catalog import upsert_catalog
+    from tastegraph.sources.export_lines import files_named, parse_catalog_lines
+    updates = parse_catalog_lines(files_named(read_table(spark, data_dir, "export_lines"), "movies_"))
+    return upsert_catalog(spark, read_table(spark, data_dir, "movies"), updates, work_dir(spark, "catalog"))
+
+
+def ratings_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily arrival batches upserted into the current-ratings table, stopped once and resumed."""
+    from tastegraph.streaming.merge import merge_daily
+    ratings = read_ratings(spark, data_dir)
+    state = work_dir(spark, "ratings-merge")
+    merge_daily(spark, ratings, state, days_per_commit=2048, max_commits=2)
+    return merge_daily(spark, ratings, state, days_per_commit=2048)

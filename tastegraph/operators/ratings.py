@@ -179,3 +179,95 @@ def arrival_lag_profile(ratings: DataFrame) -> DataFrame:
         .groupBy("band")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what the operators above return
+# on the landed tables with the jobs' defaults.
+
+RATINGS_NORMALIZE_SQL = """
+SELECT user_id, movie_id, CAST(rating AS DOUBLE) AS rating,
+       TIMESTAMP '1970-01-01 00:00:00' + to_seconds(rated_epoch) AS ts
+FROM ratings WHERE movie_id IS NOT NULL
+"""
+
+RATINGS_PROFILE_SQL = """
+SELECT count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,
+       max(movie_id) AS max_movie_id,
+       count(*) FILTER (WHERE movie_id IS NULL) AS n_null_movie,
+       count(*) FILTER (WHERE rating IS NULL) AS n_null_rating,
+       count(*) FILTER (WHERE rated_epoch IS NULL) AS n_null_epoch,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ratings)) AS n_repeated
+FROM ratings
+"""
+
+ACTIVE_USERS_SQL = """
+SELECT user_id, count(*) AS n_ratings FROM ratings GROUP BY user_id HAVING count(*) >= 500
+"""
+
+ACTIVE_RATINGS_SQL = """
+SELECT * FROM ratings
+WHERE user_id IN (SELECT user_id FROM ratings GROUP BY user_id HAVING count(*) >= 500)
+"""
+
+USER_ITEM_SETS_SQL = """
+SELECT user_id, CAST(count(DISTINCT movie_id) AS INTEGER) AS n_items,
+       list_sort(list(DISTINCT movie_id)) AS items
+FROM ratings WHERE movie_id IS NOT NULL GROUP BY user_id
+"""
+
+LATEST_PER_KEY_SQL = """
+SELECT user_id, movie_id, rating, rated_epoch, received_at, n_versions FROM (
+  SELECT *, count(*) OVER (PARTITION BY user_id, movie_id) AS n_versions,
+         row_number() OVER (PARTITION BY user_id, movie_id
+                            ORDER BY rated_epoch DESC NULLS LAST, received_at DESC, rating DESC NULLS LAST) AS rn
+  FROM ratings WHERE movie_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+QUARANTINE_SQL = """
+SELECT *, CASE
+    WHEN movie_id IS NULL THEN 'missing_movie'
+    WHEN rating IS NULL THEN 'missing_rating'
+    WHEN CAST(rating AS DOUBLE) NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) THEN 'bad_rating'
+    WHEN rated_epoch IS NULL THEN 'missing_time'
+    WHEN rated_epoch < 1 OR rated_epoch > CAST(floor(epoch(received_at)) AS BIGINT) THEN 'bad_time'
+  END AS reason
+FROM ratings
+"""
+
+DUPLICATES_SQL = """
+SELECT user_id, movie_id, rating, rated_epoch, received_at, count(*) AS copies
+FROM ratings GROUP BY ALL HAVING count(*) > 1
+"""
+
+RATING_HISTOGRAM_SQL = """
+SELECT rating, count(*) AS n_rows, count(DISTINCT user_id) AS n_users FROM ratings GROUP BY rating
+"""
+
+MOVIE_RATING_STATS_SQL = """
+SELECT movie_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+       avg(CAST(rating AS DOUBLE)) AS avg_rating, stddev_pop(CAST(rating AS DOUBLE)) AS stddev_rating
+FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id
+"""
+
+USER_RATING_STATS_SQL = """
+SELECT user_id, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies,
+       avg(CAST(rating AS DOUBLE)) AS avg_rating, min(rated_epoch) AS first_epoch, max(rated_epoch) AS last_epoch
+FROM ratings GROUP BY user_id
+"""
+
+RATINGS_BY_MONTH_SQL = """
+SELECT CASE WHEN rated_epoch BETWEEN 0 AND 2147483647
+            THEN strftime(make_timestamp(rated_epoch * 1000000), '%Y-%m') END AS month,
+       count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, avg(CAST(rating AS DOUBLE)) AS avg_rating
+FROM ratings GROUP BY 1
+"""
+
+ARRIVAL_LAG_SQL = """
+WITH l AS (SELECT user_id, rated_epoch, CAST(floor(epoch(received_at)) AS BIGINT) - rated_epoch AS lag FROM ratings)
+SELECT CASE WHEN rated_epoch IS NULL THEN 'unknown' WHEN lag < 0 THEN 'negative'
+            WHEN lag < 60 THEN 'under_1m' WHEN lag < 3600 THEN 'under_1h' WHEN lag < 86400 THEN 'under_1d'
+            WHEN lag < 2592000 THEN 'under_30d' ELSE 'later' END AS band,
+       count(*) AS n_rows, count(DISTINCT user_id) AS n_users
+FROM l GROUP BY 1
+"""

@@ -106,12 +106,14 @@ def lsh_similar_pairs(ratings: DataFrame, min_ratings: int = 2500, tables: int =
     return score_pairs(lsh_candidates(minhash_signatures(movies, tables, seed)), movie_sets(movies))
 
 
-PAIR_ORDER = [F.desc("jaccard"), F.desc("common_count"), F.asc("user_1"), F.asc("user_2")]
+def pair_order() -> list[F.Column]:
+    """Best pairs first: Jaccard, then shared count, descending; ties by ids."""
+    return [F.desc("jaccard"), F.desc("common_count"), F.asc("user_1"), F.asc("user_2")]
 
 
 def top_pairs(scored: DataFrame, k: int = 100) -> DataFrame:
     """The k best pairs by Jaccard, then shared count, then ids; a bounded top-k, not a full sort."""
-    return scored.orderBy(*PAIR_ORDER).limit(k)
+    return scored.orderBy(*pair_order()).limit(k)
 
 
 def ranked_movies(movies: DataFrame) -> DataFrame:
@@ -169,7 +171,7 @@ def exact_top_pairs(movies: DataFrame, k: int = 100, thresholds: Sequence[float]
         for t in thresholds:
             found = pairs_at_least(ranked, sets, t).persist(StorageLevel.MEMORY_AND_DISK)
             if t <= 0 or found.count() >= k:
-                top = found.orderBy(*PAIR_ORDER).limit(k).checkpoint(eager=True)
+                top = found.orderBy(*pair_order()).limit(k).checkpoint(eager=True)
                 found.unpersist()
                 return top
             found.unpersist()
@@ -179,7 +181,9 @@ def exact_top_pairs(movies: DataFrame, k: int = 100, thresholds: Sequence[float]
     raise AssertionError("the last threshold must be 0")
 
 
-NEIGHBOR_ORDER = [F.desc("jaccard"), F.desc("common_count"), F.asc("neighbor_id")]
+def neighbor_order() -> list[F.Column]:
+    """Closest neighbors first: Jaccard, then shared count, descending; ties by id."""
+    return [F.desc("jaccard"), F.desc("common_count"), F.asc("neighbor_id")]
 
 
 def nearest_neighbors(movies: DataFrame, k: int = 10, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
@@ -200,7 +204,7 @@ def nearest_neighbors(movies: DataFrame, k: int = 10, thresholds: Sequence[float
                 scored.select(F.col("user_2").alias("user_id"), F.col("user_1").alias("neighbor_id"),
                               "common_count", "jaccard"))
             mine = directed.join(remaining, on="user_id", how="left_semi")
-            order = Window.partitionBy("user_id").orderBy(*NEIGHBOR_ORDER)
+            order = Window.partitionBy("user_id").orderBy(*neighbor_order())
             whole = Window.partitionBy("user_id")
             ranked_rows = mine.select("*", F.row_number().over(order).alias("rank"),
                                       F.count(F.lit(1)).over(whole).alias("_found"))
@@ -242,3 +246,38 @@ def lsh_recall(movies: DataFrame, tables: int = 5, seed: int = 42) -> DataFrame:
         F.coalesce("n_found", F.lit(0)).cast("bigint").alias("n_found"),
         F.try_divide(F.col("n_found").cast("double"), F.col("n_exact").cast("double")).alias("recall"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the exact searches at min_ratings 2500.
+
+EXACT_PAIRS_CTE = """
+act AS (SELECT user_id FROM ratings GROUP BY user_id HAVING count(*) >= 2500),
+s AS (SELECT DISTINCT user_id, movie_id FROM ratings
+      WHERE movie_id IS NOT NULL AND user_id IN (SELECT user_id FROM act)),
+sz AS (SELECT user_id, count(*) AS n FROM s GROUP BY user_id),
+shared AS (SELECT a.user_id AS user_1, b.user_id AS user_2, count(*) AS c
+           FROM s a JOIN s b ON a.movie_id = b.movie_id AND a.user_id < b.user_id GROUP BY 1, 2),
+pairs AS (SELECT user_1, user_2, CAST(c AS INTEGER) AS common_count, c / (z1.n + z2.n - c) AS jaccard
+          FROM shared JOIN sz z1 ON z1.user_id = user_1 JOIN sz z2 ON z2.user_id = user_2)
+"""
+
+EXACT_TOP_PAIRS_SQL = f"""
+WITH {EXACT_PAIRS_CTE}
+SELECT * FROM pairs ORDER BY jaccard DESC, common_count DESC, user_1, user_2 LIMIT 100
+"""
+
+NEAREST_NEIGHBORS_SQL = f"""
+WITH {EXACT_PAIRS_CTE},
+d AS (SELECT user_1 AS user_id, user_2 AS neighbor_id, common_count, jaccard FROM pairs
+      UNION ALL SELECT user_2, user_1, common_count, jaccard FROM pairs)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, neighbor_id, common_count, jaccard FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY jaccard DESC, common_count DESC, neighbor_id) AS rank FROM d)
+WHERE rank <= 10
+"""
+
+USER_VECTORS_SQL = """
+WITH act AS (SELECT user_id FROM ratings GROUP BY user_id HAVING count(*) >= 2500)
+SELECT user_id, (SELECT max(movie_id) + 1 FROM ratings) AS dim,
+       CAST(count(DISTINCT movie_id) AS INTEGER) AS n_nonzero, list_sort(list(DISTINCT movie_id)) AS indices
+FROM ratings WHERE movie_id IS NOT NULL AND user_id IN (SELECT user_id FROM act) GROUP BY user_id
+"""

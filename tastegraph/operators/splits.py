@@ -162,10 +162,41 @@ def split_integrity(ratings: DataFrame, labelled: DataFrame, *, min_ratings: int
     return report.select(
         F.explode(F.array(
             F.struct(F.lit("active_rows").alias("check_name"), F.col("active_rows").cast("bigint").alias("n")),
-            F.struct(F.lit("labelled_rows"), F.col("labelled_rows").cast("bigint")),
-            F.struct(F.lit("missing_rows"), F.coalesce(F.col("missing"), F.lit(0)).cast("bigint")),
-            F.struct(F.lit("extra_rows"), F.coalesce(F.col("extra"), F.lit(0)).cast("bigint")),
-            F.struct(F.lit("size_rule_users"), F.col("size_rule_users").cast("bigint")),
-            F.struct(F.lit("order_users"), F.col("order_users").cast("bigint")),
+            F.struct(F.lit("labelled_rows").alias("check_name"), F.col("labelled_rows").cast("bigint").alias("n")),
+            F.struct(F.lit("missing_rows").alias("check_name"), F.coalesce(F.col("missing"), F.lit(0)).cast("bigint").alias("n")),
+            F.struct(F.lit("extra_rows").alias("check_name"), F.coalesce(F.col("extra"), F.lit(0)).cast("bigint").alias("n")),
+            F.struct(F.lit("size_rule_users").alias("check_name"), F.col("size_rule_users").cast("bigint").alias("n")),
+            F.struct(F.lit("order_users").alias("check_name"), F.col("order_users").cast("bigint").alias("n")),
         )).alias("c")
     ).select("c.check_name", "c.n")
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the defaults: 0.8 / 0.1 / 0.1, min_ratings 500.
+
+TEMPORAL_SPLIT_CTE = """
+temporal_split AS (
+  SELECT user_id, movie_id, rating, rated_epoch, received_at,
+         CASE WHEN 10 * i < 8 * n THEN 'train' WHEN 10 * i < 9 * n THEN 'val' ELSE 'test' END AS split
+  FROM (SELECT *, row_number() OVER (PARTITION BY user_id
+                  ORDER BY rated_epoch ASC NULLS LAST, movie_id ASC NULLS LAST, received_at ASC, rating ASC NULLS FIRST) - 1 AS i
+        FROM (SELECT *, count(*) OVER (PARTITION BY user_id) AS n FROM ratings) WHERE n >= 500))
+"""
+
+TEMPORAL_SPLIT_SQL = f"WITH {TEMPORAL_SPLIT_CTE} SELECT * FROM temporal_split"
+
+# Per-user label counts are fixed by n alone: train ceil(0.8 n), val ceil(0.9 n) - ceil(0.8 n).
+RANDOM_SPLIT_SUMMARY_SQL = """
+WITH c AS (SELECT user_id, count(*) AS n FROM ratings GROUP BY user_id HAVING count(*) >= 500),
+k AS (SELECT user_id, n, (8 * n + 9) // 10 AS tr, (9 * n + 9) // 10 AS upto FROM c),
+s AS (SELECT 'train' AS split, tr AS m FROM k UNION ALL SELECT 'val', upto - tr FROM k
+      UNION ALL SELECT 'test', n - upto FROM k)
+SELECT split, sum(m) AS n_rows, count(*) FILTER (WHERE m > 0) AS n_users FROM s GROUP BY split HAVING sum(m) > 0
+"""
+
+SPLIT_INTEGRITY_SQL = """
+WITH a AS (SELECT count(*) AS c FROM ratings
+           WHERE user_id IN (SELECT user_id FROM ratings GROUP BY user_id HAVING count(*) >= 500))
+SELECT check_name, CAST(n AS BIGINT) AS n FROM (VALUES
+  ('active_rows', (SELECT c FROM a)), ('labelled_rows', (SELECT c FROM a)), ('missing_rows', 0),
+  ('extra_rows', 0), ('size_rule_users', 0), ('order_users', 0)) AS t(check_name, n)
+"""

@@ -26,9 +26,19 @@ def write_splits(labelled: DataFrame, path: str, *, files: int | None = None) ->
         .partitionBy("split")
         .parquet(path)
     )
+    spark = labelled.sparkSession
+    for label in LABELS:
+        if not _exists(spark, f"{path}/split={label}"):
+            labelled.limit(0).drop("split").write.mode("overwrite").parquet(f"{path}/split={label}")
     return path
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_split(spark: SparkSession, path: str, label: str) -> DataFrame:
     """One split dataset; only its folder is listed and read."""
     if label not in LABELS:
