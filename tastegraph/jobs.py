@@ -265,9 +265,9 @@ def lsh_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_pairs_report(spark: SparkSession, data_dir: str, path: str | None = None) -> tuple[str, DataFrame]:
     """Top 100 MinHash pairs written as a CSV report; returns its folder and the pairs read back."""
-    from tastegraph.operators.similarity import lsh_similar_pairs as pairs, top_pairs
+    from tastegraph.operators.similarity import lsh_top_pairs
     from tastegraph.sources.reports import read_pairs_report, write_pairs_report
-    top = top_pairs(pairs(read_ratings(spark, data_dir), SIMILARITY_MIN_RATINGS, 5, 42), TOP_N)
+    top = lsh_top_pairs(_similar_movies(spark, data_dir), TOP_N, 5, 42)
     path = write_pairs_report(top, path or work_dir(spark, "similar-pairs"))
     return path, read_pairs_report(spark, path)
 

@@ -100,6 +100,50 @@ def score_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def agreeing_pairs(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The pairs whose signatures agree in at least one table: one lookup per pair and table."""
+    s1 = signatures.select(F.col("user_id").alias("user_1"), "table_id", F.col("min_hash").alias("h1"))
+    s2 = signatures.select(F.col("user_id").alias("user_2"), "table_id", F.col("min_hash").alias("h2"))
+    agree = (
+        pairs.select("user_1", "user_2").join(s1, on="user_1", how="inner")
+        .join(s2, on=["user_2", "table_id"], how="inner")
+        .filter(F.col("h1") == F.col("h2"))
+        .select("user_1", "user_2").distinct()
+    )
+    return pairs.join(agree, on=["user_1", "user_2"], how="left_semi")
+
+
+def lsh_top_pairs(movies: DataFrame, k: int = 100, tables: int = 5, seed: int = 42,
+                  thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
+    """The k best MinHash candidate pairs, without listing every candidate of a crowded bucket.
+
+    At each falling threshold t the prefix search lists every pair with
+    Jaccard >= t, and only those whose signatures agree in some table are
+    kept; once k remain, no unlisted candidate can beat them.  The last
+    step falls back to the bucket join itself.
+    """
+    ranked = ranked_movies(movies).persist(StorageLevel.MEMORY_AND_DISK)
+    sets = movie_sets(movies).persist(StorageLevel.MEMORY_AND_DISK)
+    signatures = minhash_signatures(movies, tables, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for t in thresholds:
+            if t <= 0:
+                found = score_pairs(lsh_candidates(signatures), sets)
+            else:
+                found = agreeing_pairs(pairs_at_least(ranked, sets, t), signatures)
+            found = found.persist(StorageLevel.MEMORY_AND_DISK)
+            if t <= 0 or found.count() >= k:
+                top = found.orderBy(*pair_order()).limit(k).checkpoint(eager=True)
+                found.unpersist()
+                return top
+            found.unpersist()
+    finally:
+        ranked.unpersist()
+        sets.unpersist()
+        signatures.unpersist()
+    raise AssertionError("the last threshold must be 0")
+
+
 def lsh_similar_pairs(ratings: DataFrame, min_ratings: int = 2500, tables: int = 5, seed: int = 42) -> DataFrame:
     """Every MinHash candidate pair of active users that shares a movie, scored exactly."""
     movies = user_movies(ratings, min_ratings)

@@ -4,8 +4,8 @@ import random
 from pyspark.sql import functions as F
 
 from tastegraph.operators.similarity import (
-    exact_pairs, exact_top_pairs, lsh_candidates, lsh_similar_pairs, minhash_signatures,
-    nearest_neighbors, score_pairs, movie_sets, user_movies, user_vectors,
+    exact_pairs, exact_top_pairs, lsh_candidates, lsh_similar_pairs, lsh_top_pairs, minhash_signatures,
+    nearest_neighbors, score_pairs, movie_sets, top_pairs, user_movies, user_vectors,
 )
 from tests.conftest import ratings_frame
 
@@ -115,3 +115,14 @@ def test_scores_of_large_ids_are_exact(spark):
     got = [tuple(r) for r in score_pairs(lsh_candidates(minhash_signatures(movies)), movie_sets(movies)).collect()]
     assert got in ([], [(big, big + 5, 1, 0.5)])
     assert [tuple(r) for r in exact_pairs(movies).collect()] == [(big, big + 5, 1, 0.5)]
+
+
+def test_lsh_top_pairs_equal_the_top_of_all_candidates(spark):
+    sets = _random_sets(seed=13)
+    ratings = _frame(spark, sets)
+    movies = user_movies(ratings, 1)
+    every = lsh_similar_pairs(ratings, 1, 3, 9)
+    for k in (3, 25, 400):
+        want = [tuple(r) for r in top_pairs(every, k).collect()]
+        got = [tuple(r) for r in lsh_top_pairs(movies, k, 3, 9).collect()]
+        assert got == want
