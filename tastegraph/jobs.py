@@ -46,6 +46,11 @@ def active_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rops.active_ratings(read_ratings(spark, data_dir), SPLIT_MIN_RATINGS)
 
 
+def activity_threshold_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and rows kept at each candidate activity threshold."""
+    return rops.activity_threshold_coverage(read_ratings(spark, data_dir))
+
+
 def user_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's sorted set of rated movies."""
     return rops.user_item_sets(read_ratings(spark, data_dir), 1)

@@ -52,6 +52,30 @@ def active_ratings(ratings: DataFrame, min_ratings: int = 500) -> DataFrame:
     return ratings.join(active_users(ratings, min_ratings).select("user_id"), on="user_id", how="left_semi")
 
 
+# Candidate activity thresholds for the coverage report: the documented 500 and 2500 among round steps.
+COVERAGE_THRESHOLDS = [1, 5, 10, 20, 50, 100, 200, 500, 1000, 2500, 5000, 10000]
+
+
+def activity_threshold_coverage(ratings: DataFrame, thresholds: list[int] | None = None) -> DataFrame:
+    """Users and rows kept at each candidate activity threshold, and their share of all rows.
+
+    One pass over the per-user counts with a conditional sum per threshold,
+    then one output row per threshold; no fan-out of users.
+    """
+    steps = sorted(set(thresholds or COVERAGE_THRESHOLDS))
+    counts = user_counts(ratings)
+    aggs = [F.sum(F.col("n_ratings")).alias("total")]
+    for t in steps:
+        kept = F.col("n_ratings") >= F.lit(t)
+        aggs.append(F.count_if(kept).alias(f"u{t}"))
+        aggs.append(F.coalesce(F.sum(F.when(kept, F.col("n_ratings"))), F.lit(0)).alias(f"r{t}"))
+    row = counts.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(t).cast("bigint").alias("min_ratings"), F.col(f"u{t}").cast("bigint").alias("n_users"),
+                              F.col(f"r{t}").cast("bigint").alias("n_rows")) for t in steps])
+    return row.select("total", F.inline(rows)).select(
+        "min_ratings", "n_users", "n_rows", F.try_divide(F.col("n_rows").cast("double"), F.col("total")).alias("row_share"))
+
+
 def user_item_sets(ratings: DataFrame, min_ratings: int = 1) -> DataFrame:
     """Sorted distinct non-null movie ids of each qualifying user.
 
@@ -271,3 +295,11 @@ SELECT CASE WHEN rated_epoch IS NULL THEN 'unknown' WHEN lag < 0 THEN 'negative'
        count(*) AS n_rows, count(DISTINCT user_id) AS n_users
 FROM l GROUP BY 1
 """
+
+ACTIVITY_THRESHOLD_COVERAGE_SQL = """
+WITH c AS (SELECT user_id, count(*) AS n FROM ratings GROUP BY user_id),
+t AS (SELECT unnest([1, 5, 10, 20, 50, 100, 200, 500, 1000, 2500, 5000, 10000]) AS min_ratings)
+SELECT CAST(t.min_ratings AS BIGINT) AS min_ratings, count(c.user_id) AS n_users, coalesce(sum(c.n), 0) AS n_rows,
+       coalesce(sum(c.n), 0) / (SELECT sum(n) FROM c) AS row_share
+FROM t LEFT JOIN c ON c.n >= t.min_ratings GROUP BY t.min_ratings
+"""

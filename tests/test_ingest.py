@@ -87,3 +87,17 @@ def test_conversion_report_counts_bytes(spark, scratch):
     assert r.csv_bytes == os.path.getsize(path) and r.parquet_bytes > 0
     assert r.ratio == r.csv_bytes / r.parquet_bytes
     assert exports.default_parquet_path(path).endswith("ratings_c.parquet")
+
+
+def test_catalog_upsert_is_idempotent(spark, scratch):
+    from tastegraph.sources.catalog import merge_catalog, upsert_catalog
+    stored = spark.createDataFrame([(1, "Old", "A"), (2, "Keep", "B")], "movie_id bigint, title string, genres string")
+    updates = spark.createDataFrame(
+        [("movies_1.csv", 2, 1, "First", "X"), ("movies_2.csv", 2, 1, "Second", None), ("movies_1.csv", 3, 3, "New", "C"),
+         ("movies_1.csv", 4, None, "No id", "D")],
+        "source_file string, line_no bigint, movie_id bigint, title string, genres string")
+    once = upsert_catalog(spark, stored, updates, os.path.join(scratch, "v1"))
+    got = {r.movie_id: (r.title, r.genres, r.origin) for r in once.collect()}
+    assert got == {1: ("Second", None, "updated"), 2: ("Keep", "B", "kept"), 3: ("New", "C", "updated")}
+    twice = merge_catalog(once, updates)
+    assert sorted(twice.collect()) == sorted(once.collect())

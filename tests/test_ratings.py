@@ -78,3 +78,10 @@ def test_duplicates_compare_nulls_as_equal(spark):
     rows = [(1, None, 3.0, 5, T0), (1, None, 3.0, 5, T0), (1, 2, 3.0, 5, T0), (1, 2, 3.5, 5, T0)]
     got = [tuple(r) for r in rops.duplicate_rows(spark.createDataFrame(rows, RATINGS_SCHEMA)).collect()]
     assert [(g[0], g[1], g[-1]) for g in got] == [(1, None, 2)]
+
+
+def test_threshold_coverage_counts_users_and_rows(spark):
+    df = ratings_frame(spark, [(1, m, 3.0) for m in range(6)] + [(2, 1, 3.0), (2, 1, 3.0)] + [(3, None, None)])
+    got = {r.min_ratings: (r.n_users, r.n_rows, r.row_share)
+           for r in rops.activity_threshold_coverage(df, [1, 2, 5, 7]).collect()}
+    assert got == {1: (3, 9, 1.0), 2: (2, 8, 8 / 9), 5: (1, 6, 6 / 9), 7: (0, 0, 0.0)}
