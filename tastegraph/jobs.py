@@ -439,5 +439,5 @@ def ratings_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     from tastegraph.streaming.merge import merge_daily
     ratings = read_ratings(spark, data_dir)
     state = work_dir(spark, "ratings-merge")
-    merge_daily(spark, ratings, state, days_per_commit=2048, max_commits=2)
-    return merge_daily(spark, ratings, state, days_per_commit=2048)
+    merge_daily(spark, ratings, state, days_per_commit=2048, max_commits=2, compact_every=3)
+    return merge_daily(spark, ratings, state, days_per_commit=2048, compact_every=3)

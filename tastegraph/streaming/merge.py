@@ -1,13 +1,18 @@
 """Restartable upserts of daily arrival batches into a keyed current-ratings table.
 
-State lives in one folder: ``versions/v=N`` holds the table after commit N
-and ``applied/v=N`` the arrival dates that commit applied.  A commit counts
-only once its ``applied`` entry exists, and that entry is written after the
-data, so a stop at any point leaves the last committed version intact; a
-resumed run skips every applied date and rewrites an unfinished version.
-Keeping the latest row per key is associative, commutative and idempotent,
-so several pending days can be merged in one commit with the same result as
-one day at a time.
+The table is kept merge-on-read, so a commit writes only its own batch:
+
+* ``deltas/v=N``  the batch's rows reduced to one latest row per key;
+* ``applied/v=N`` the arrival dates commit N applied; its presence is what
+  makes commit N count, and it is written after the delta;
+* ``base/v=N`` with ``base_done/v=N``  an optional compaction of everything
+  up to commit N into one keyed table.
+
+The current table is the latest row per key over the newest complete base
+and the committed deltas after it.  Keeping the latest row is associative,
+commutative and idempotent, so several days may share a commit, a replayed
+commit changes nothing, and a stop at any point resumes from the last
+commit.  Each commit costs the size of its batch, not of the table.
 """
 
 from __future__ import annotations
@@ -25,23 +30,67 @@ def arrival_date(ratings: DataFrame) -> DataFrame:
     return ratings.filter(F.col("movie_id").isNotNull()).withColumn("batch_date", day)
 
 
-def _committed(spark: SparkSession, state: str) -> tuple[int, DataFrame | None]:
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        applied = spark.read.parquet(f"{state}/applied")
+        return spark.read.parquet(path)
     except Exception:
-        return 0, None
+        return None
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows).select(*RATINGS_COLUMNS)
+
+
+def current_table(spark: SparkSession, state: str) -> DataFrame:
+    """The current-ratings table: newest compacted base plus the committed deltas after it."""
+    applied = _read_or_none(spark, f"{state}/applied")
+    if applied is None:
+        return spark.createDataFrame([], RATINGS_SCHEMA)
     last = applied.agg(F.max("v")).first()[0]
-    return (last or 0), applied
+    done = _read_or_none(spark, f"{state}/base_done")
+    base_version = 0
+    if done is not None:
+        base_version = done.filter(F.col("v") <= last).agg(F.max("v")).first()[0] or 0
+    parts = []
+    if base_version:
+        parts.append(spark.read.schema(RATINGS_SCHEMA).parquet(f"{state}/base/v={base_version}"))
+    deltas = spark.read.parquet(f"{state}/deltas").filter((F.col("v") > base_version) & (F.col("v") <= last))
+    parts.append(deltas.select(*RATINGS_COLUMNS))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return _latest(rows)
+
+
+def _stage_incoming(spark: SparkSession, ratings: DataFrame, state: str) -> DataFrame:
+    """Land the input once under ``incoming/``, partitioned by arrival year, for pruned batch reads.
+
+    Range partitioning on arrival time keeps tasks balanced and each file
+    within a narrow time range, so Parquet statistics on ``batch_date``
+    skip most files of a year as well.  A resumed run reuses a complete
+    landing.
+    """
+    path = f"{state}/incoming"
+    if _read_or_none(spark, f"{state}/incoming_done") is None:
+        rows = arrival_date(ratings).withColumn("batch_year", F.year("batch_date"))
+        parts = max(spark.sparkContext.defaultParallelism, 1)
+        rows.repartitionByRange(parts, "received_at").sortWithinPartitions("received_at") \
+            .write.mode("overwrite").partitionBy("batch_year").parquet(path)
+        spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{state}/incoming_done")
+    return spark.read.parquet(path)
 
 
 def merge_daily(spark: SparkSession, ratings: DataFrame, state: str, *, days_per_commit: int = 366,
-                max_commits: int | None = None) -> DataFrame:
+                max_commits: int | None = None, compact_every: int = 16) -> DataFrame:
     """Apply pending arrival days in date order, ``days_per_commit`` per commit; return the current table.
 
-    ``max_commits`` stops early, as a stopped job would; calling again resumes.
+    ``max_commits`` stops early, as a stopped job would; calling again
+    resumes.  Every ``compact_every`` commits the table is compacted into a
+    new base so reads stay short.
     """
-    rows = arrival_date(ratings)
-    version, applied = _committed(spark, state)
+    rows = _stage_incoming(spark, ratings, state)
+    applied = _read_or_none(spark, f"{state}/applied")
+    version = 0 if applied is None else (applied.agg(F.max("v")).first()[0] or 0)
     pending = rows.select("batch_date").distinct()
     if applied is not None:
         pending = pending.join(applied.select("batch_date"), on="batch_date", how="left_anti")
@@ -51,21 +100,18 @@ def merge_daily(spark: SparkSession, ratings: DataFrame, state: str, *, days_per
         if max_commits is not None and commits >= max_commits:
             break
         chunk = days[start:start + days_per_commit]
-        batch = rows.filter(F.col("batch_date").between(chunk[0], chunk[-1])).select(*RATINGS_COLUMNS)
-        current = _version(spark, state, version)
-        merged = latest_per_key(current.unionByName(batch)).select(*RATINGS_COLUMNS)
+        years = sorted({d.year for d in chunk})
+        batch = rows.filter(F.col("batch_year").isin(years) & F.col("batch_date").between(chunk[0], chunk[-1])) \
+            .select(*RATINGS_COLUMNS)
         version += 1
-        merged.write.mode("overwrite").parquet(f"{state}/versions/v={version}")
+        _latest(batch).write.mode("overwrite").parquet(f"{state}/deltas/v={version}")
         spark.createDataFrame([(d,) for d in chunk], "batch_date date").write.mode("overwrite") \
             .parquet(f"{state}/applied/v={version}")
         commits += 1
-    return _version(spark, state, version)
-
-
-def _version(spark: SparkSession, state: str, version: int) -> DataFrame:
-    if version == 0:
-        return spark.createDataFrame([], RATINGS_SCHEMA)
-    return spark.read.schema(RATINGS_SCHEMA).parquet(f"{state}/versions/v={version}")
+        if version % compact_every == 0:
+            current_table(spark, state).write.mode("overwrite").parquet(f"{state}/base/v={version}")
+            spark.createDataFrame([(version,)], "v long").write.mode("overwrite").parquet(f"{state}/base_done/v={version}")
+    return current_table(spark, state)
 
 
 # Reference SQL (DuckDB dialect): the table after every daily batch is the latest row per key.

@@ -65,10 +65,11 @@ def test_daily_counts_drop_only_late_rows(spark, data_root, scratch):
 def test_incremental_merge_resumes_to_the_same_table(spark, data_root, scratch):
     ratings = spark.read.parquet(f"{data_root}/sf0.001/ratings.parquet")
     state = os.path.join(scratch, "state")
-    merge.merge_daily(spark, ratings, state, days_per_commit=500, max_commits=1)
-    resumed = merge.merge_daily(spark, ratings, state, days_per_commit=500)
+    merge.merge_daily(spark, ratings, state, days_per_commit=500, max_commits=1, compact_every=3)
+    merge.merge_daily(spark, ratings, state, days_per_commit=500, max_commits=4, compact_every=3)
+    resumed = merge.merge_daily(spark, ratings, state, days_per_commit=500, compact_every=3)
     one_shot = merge.merge_daily(spark, ratings, os.path.join(scratch, "other"), days_per_commit=100000)
-    again = merge.merge_daily(spark, ratings, state, days_per_commit=500)
+    again = merge.merge_daily(spark, ratings, state, days_per_commit=500, compact_every=3)
     for other in (one_shot, again):
         assert resumed.exceptAll(other).count() == 0 and other.exceptAll(resumed).count() == 0
     assert resumed.count() == resumed.select("user_id", "movie_id").distinct().count()
