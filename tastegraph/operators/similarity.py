@@ -310,6 +310,12 @@ WITH {EXACT_PAIRS_CTE}
 SELECT * FROM pairs ORDER BY jaccard DESC, common_count DESC, user_1, user_2 LIMIT 100
 """
 
+EXACT_TOP_PAIRS_REPORT_SQL = f"""
+WITH {EXACT_PAIRS_CTE}
+SELECT user_1, user_2, common_count AS "commonCount", jaccard AS "jaccardSim" FROM pairs
+ORDER BY jaccard DESC, common_count DESC, user_1, user_2 LIMIT 100
+"""
+
 NEAREST_NEIGHBORS_SQL = f"""
 WITH {EXACT_PAIRS_CTE},
 d AS (SELECT user_1 AS user_id, user_2 AS neighbor_id, common_count, jaccard FROM pairs

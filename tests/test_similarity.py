@@ -126,3 +126,35 @@ def test_lsh_top_pairs_equal_the_top_of_all_candidates(spark):
         want = [tuple(r) for r in top_pairs(every, k).collect()]
         got = [tuple(r) for r in lsh_top_pairs(movies, k, 3, 9).collect()]
         assert got == want
+
+
+def test_recall_report_counts_exact_pairs_per_band(spark):
+    from tastegraph.operators.similarity import lsh_recall
+    sets = _random_sets(seed=17)
+    got = {r.band: (r.n_exact, r.n_found, r.recall) for r in lsh_recall(user_movies(_frame(spark, sets), 1), 5, 4).collect()}
+    bands = {"[0.8, 1]": 0, "[0.5, 0.8)": 0, "[0.2, 0.5)": 0, "(0, 0.2)": 0}
+    for _, _, _, j in brute_pairs(sets):
+        name = "[0.8, 1]" if j >= 0.8 else "[0.5, 0.8)" if j >= 0.5 else "[0.2, 0.5)" if j >= 0.2 else "(0, 0.2)"
+        bands[name] += 1
+    assert {b: v[0] for b, v in got.items()} == bands
+    assert all(v[1] <= v[0] for v in got.values())
+    assert got["[0.8, 1]"][2] in (None, 1.0) or got["[0.8, 1]"][2] >= 0.8
+
+
+def test_lsh_scores_agree_with_mllib_minhash(spark):
+    from pyspark.ml.feature import MinHashLSH
+    from pyspark.ml.linalg import Vectors
+    sets = _random_sets(seed=19)
+    data = spark.createDataFrame([(u, Vectors.sparse(100, sorted(items), [1.0] * len(items))) for u, items in sets.items()],
+                                 ["user_id", "features"])
+    model = MinHashLSH(inputCol="features", outputCol="h", numHashTables=5, seed=1).fit(data)
+    theirs = {}
+    for r in model.approxSimilarityJoin(data, data, 1.0, "d").collect():
+        a, b = r.datasetA.user_id, r.datasetB.user_id
+        if a < b:
+            theirs[(a, b)] = 1 - r.d
+    ours = {(r.user_1, r.user_2): r.jaccard for r in lsh_similar_pairs(_frame(spark, sets), 1, 5, 1).collect()}
+    shared = set(theirs) & set(ours)
+    assert shared and all(abs(theirs[p] - ours[p]) < 1e-9 for p in shared)
+    exact = len(brute_pairs(sets))
+    assert abs(len(ours) - len(theirs)) <= 0.25 * exact
