@@ -83,65 +83,74 @@ def lsh_candidates(signatures: DataFrame) -> DataFrame:
     )
 
 
-def score_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact shared count and Jaccard of candidate pairs; pairs sharing nothing are dropped."""
-    s1 = sets.select(F.col("user_id").alias("user_1"), F.col("n_items").alias("n_1"), F.col("items").alias("items_1"))
-    s2 = sets.select(F.col("user_id").alias("user_2"), F.col("n_items").alias("n_2"), F.col("items").alias("items_2"))
-    common = F.size(F.array_intersect("items_1", "items_2"))
-    return (
-        pairs.join(s1, on="user_1", how="inner")
-        .join(s2, on="user_2", how="inner")
-        .select("user_1", "user_2", "n_1", "n_2", common.alias("common_count"))
-        .filter(F.col("common_count") > 0)
-        .select(
-            "user_1", "user_2", F.col("common_count").cast("int").alias("common_count"),
-            (F.col("common_count") / (F.col("n_1") + F.col("n_2") - F.col("common_count"))).alias("jaccard"),
-        )
-    )
+def score_pairs(pairs: DataFrame, sets: DataFrame, *, tables: int = 0, must_share: bool = True) -> DataFrame:
+    """Exact shared count and Jaccard of candidate pairs.
 
-
-def agreeing_pairs(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The pairs whose signatures agree in at least one table: one lookup per pair and table."""
-    s1 = signatures.select(F.col("user_id").alias("user_1"), "table_id", F.col("min_hash").alias("h1"))
-    s2 = signatures.select(F.col("user_id").alias("user_2"), "table_id", F.col("min_hash").alias("h2"))
-    agree = (
-        pairs.select("user_1", "user_2").join(s1, on="user_1", how="inner")
-        .join(s2, on=["user_2", "table_id"], how="inner")
-        .filter(F.col("h1") == F.col("h2"))
-        .select("user_1", "user_2").distinct()
-    )
-    return pairs.join(agree, on=["user_1", "user_2"], how="left_semi")
+    With ``tables``, ``sets`` carries each user's signature array ``sig`` and
+    an ``agree`` flag tells whether the pair is a MinHash candidate.
+    ``must_share`` drops pairs sharing nothing; prefix candidates always
+    share a movie, so they skip that second intersection.
+    """
+    extra = ["sig"] if tables else []
+    s1 = sets.select(F.col("user_id").alias("user_1"), F.col("n_items").alias("n_1"), F.col("items").alias("items_1"),
+                     *[F.col(c).alias(f"{c}_1") for c in extra])
+    s2 = sets.select(F.col("user_id").alias("user_2"), F.col("n_items").alias("n_2"), F.col("items").alias("items_2"),
+                     *[F.col(c).alias(f"{c}_2") for c in extra])
+    common = F.size(F.array_intersect("items_1", "items_2"))
+    cols = ["user_1", "user_2", "n_1", "n_2", common.alias("common_count")]
+    if tables:
+        agree = F.lit(False)
+        for t in range(1, tables + 1):
+            agree = agree | (F.element_at("sig_1", t) == F.element_at("sig_2", t))
+        cols.append(agree.alias("agree"))
+    joined = pairs.join(s1, on="user_1", how="inner").join(s2, on="user_2", how="inner").select(*cols)
+    if must_share:
+        joined = joined.filter(F.col("common_count") > 0)
+    out = [
+        "user_1", "user_2", F.col("common_count").cast("int").alias("common_count"),
+        (F.col("common_count") / (F.col("n_1") + F.col("n_2") - F.col("common_count"))).alias("jaccard"),
+    ]
+    return joined.select(*out, *(["agree"] if tables else []))
+
+
+def signature_sets(movies: DataFrame, tables: int, seed: int) -> DataFrame:
+    """``movie_sets`` plus each user's MinHash signature as an array ordered by table."""
+    signatures = minhash_signatures(movies, tables, seed)
+    sig = signatures.groupBy("user_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("table_id", "min_hash"))), lambda x: x["min_hash"]).alias("sig"))
+    return movie_sets(movies).join(sig, on="user_id", how="inner")
 
 
 def lsh_top_pairs(movies: DataFrame, k: int = 100, tables: int = 5, seed: int = 42,
-                  thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
+                  first_threshold: float = THRESHOLDS[0]) -> DataFrame:
     """The k best MinHash candidate pairs, without listing every candidate of a crowded bucket.
 
-    At each falling threshold t the prefix search lists every pair with
-    Jaccard >= t, and only those whose signatures agree in some table are
-    kept; once k remain, no unlisted candidate can beat them.  The last
-    step falls back to the bucket join itself.
+    Prefix candidates are scored together with a check that their
+    signatures agree in some table.  The k-th best agreeing pair bounds the
+    answer from below, so one more prefix round at that bound is exact;
+    when too few agreeing pairs exist, the bucket join itself is used.
     """
     ranked = ranked_movies(movies).persist(StorageLevel.MEMORY_AND_DISK)
-    sets = movie_sets(movies).persist(StorageLevel.MEMORY_AND_DISK)
-    signatures = minhash_signatures(movies, tables, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    sets = signature_sets(movies, tables, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for t in thresholds:
-            if t <= 0:
-                found = score_pairs(lsh_candidates(signatures), sets)
+        scored = scored_candidates(ranked, sets, first_threshold, tables).filter("agree") \
+            .drop("agree").persist(StorageLevel.MEMORY_AND_DISK)
+        bound = _kth_best(scored, k)
+        if bound < first_threshold:
+            scored.unpersist()
+            if bound > 0:
+                scored = scored_candidates(ranked, sets, bound, tables).filter("agree").drop("agree") \
+                    .filter(F.col("jaccard") >= F.lit(bound))
             else:
-                found = agreeing_pairs(pairs_at_least(ranked, sets, t), signatures)
-            found = found.persist(StorageLevel.MEMORY_AND_DISK)
-            if t <= 0 or found.count() >= k:
-                top = found.orderBy(*pair_order()).limit(k).checkpoint(eager=True)
-                found.unpersist()
-                return top
-            found.unpersist()
+                pairs = lsh_candidates(minhash_signatures(movies, tables, seed))
+                scored = score_pairs(pairs, sets.drop("sig"))
+            scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+        top = scored.orderBy(*pair_order()).limit(k).checkpoint(eager=True)
+        scored.unpersist()
+        return top
     finally:
         ranked.unpersist()
         sets.unpersist()
-        signatures.unpersist()
-    raise AssertionError("the last threshold must be 0")
 
 
 def lsh_similar_pairs(ratings: DataFrame, min_ratings: int = 2500, tables: int = 5, seed: int = 42) -> DataFrame:
@@ -192,37 +201,51 @@ def prefix_candidates(ranked: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def scored_candidates(ranked: DataFrame, sets: DataFrame, threshold: float, tables: int = 0) -> DataFrame:
+    """Every prefix candidate at ``threshold``, scored; a superset of the pairs reaching it."""
+    return score_pairs(prefix_candidates(ranked, threshold), sets, tables=tables, must_share=False)
+
+
 def pairs_at_least(ranked: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """All pairs with Jaccard >= ``threshold`` (all pairs sharing a movie at 0), scored exactly."""
-    scored = score_pairs(prefix_candidates(ranked, threshold), sets)
+    scored = scored_candidates(ranked, sets, threshold)
     return scored if threshold <= 0 else scored.filter(F.col("jaccard") >= F.lit(threshold))
 
 
+def _kth_best(scored: DataFrame, k: int) -> float:
+    """The k-th best Jaccard among scored pairs, or 0 when fewer than k were scored."""
+    row = scored.orderBy(F.desc("jaccard")).limit(k).agg(F.count(F.lit(1)).alias("n"), F.min("jaccard").alias("j")).first()
+    return float(row.j) if row.n >= k and row.j is not None else 0.0
+
+
 def exact_pairs(movies: DataFrame) -> DataFrame:
     """Every pair of users sharing at least one movie, scored; quadratic in each movie's audience."""
     return pairs_at_least(ranked_movies(movies), movie_sets(movies), 0.0)
 
 
-def exact_top_pairs(movies: DataFrame, k: int = 100, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
-    """The exact k most similar pairs, found with prefix filtering at falling thresholds.
+def exact_top_pairs(movies: DataFrame, k: int = 100, first_threshold: float = THRESHOLDS[0]) -> DataFrame:
+    """The exact k most similar pairs, found with prefix filtering in at most two rounds.
 
-    Once at least k pairs reach threshold t, every pair missing from the
-    search is below t and so below all k found, so their top k is exact.
+    Round one scores every prefix candidate at ``first_threshold``.  Those
+    are real pairs, so their k-th best Jaccard t is a lower bound on the
+    true k-th best; if it is below the first threshold, round two lists
+    every pair with Jaccard >= t (all pairs when t is 0), which must contain
+    the true top k.
     """
     ranked = ranked_movies(movies).persist(StorageLevel.MEMORY_AND_DISK)
     sets = movie_sets(movies).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for t in thresholds:
-            found = pairs_at_least(ranked, sets, t).persist(StorageLevel.MEMORY_AND_DISK)
-            if t <= 0 or found.count() >= k:
-                top = found.orderBy(*pair_order()).limit(k).checkpoint(eager=True)
-                found.unpersist()
-                return top
-            found.unpersist()
+        scored = scored_candidates(ranked, sets, first_threshold).persist(StorageLevel.MEMORY_AND_DISK)
+        bound = _kth_best(scored, k)
+        if bound < first_threshold:
+            scored.unpersist()
+            scored = pairs_at_least(ranked, sets, bound).persist(StorageLevel.MEMORY_AND_DISK)
+        top = scored.orderBy(*pair_order()).limit(k).checkpoint(eager=True)
+        scored.unpersist()
+        return top
     finally:
         ranked.unpersist()
         sets.unpersist()
-    raise AssertionError("the last threshold must be 0")
 
 
 def neighbor_order() -> list[F.Column]:
@@ -230,40 +253,67 @@ def neighbor_order() -> list[F.Column]:
     return [F.desc("jaccard"), F.desc("common_count"), F.asc("neighbor_id")]
 
 
-def nearest_neighbors(movies: DataFrame, k: int = 10, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
-    """For every user, the k most similar other users, ranked; exact.
+def _directed(scored: DataFrame) -> DataFrame:
+    return scored.select(F.col("user_1").alias("user_id"), F.col("user_2").alias("neighbor_id"),
+                         "common_count", "jaccard").unionByName(
+        scored.select(F.col("user_2").alias("user_id"), F.col("user_1").alias("neighbor_id"),
+                      "common_count", "jaccard"))
 
-    Users with at least k neighbors at threshold t are settled at that step;
-    only the others continue to lower thresholds.
+
+def prefix_neighbors(ranked: DataFrame, threshold: float, users: DataFrame) -> DataFrame:
+    """Directed candidates (user_1 in ``users``, user_2 any other user) sharing a prefix movie at ``threshold``."""
+    keep = F.col("n_items") - F.ceil(F.col("n_items") * F.lit(threshold) - F.lit(_EPS)) + F.lit(1)
+    prefix = ranked.filter(F.col("pos") < keep).select("user_id", "movie_id", "n_items")
+    a = prefix.join(users, on="user_id", how="left_semi").select(
+        F.col("user_id").alias("user_1"), "movie_id", F.col("n_items").alias("n_1"))
+    b = prefix.select(F.col("user_id").alias("user_2"), "movie_id", F.col("n_items").alias("n_2"))
+    small, large = F.least("n_1", "n_2"), F.greatest("n_1", "n_2")
+    return (
+        a.join(b, on="movie_id", how="inner")
+        .filter((F.col("user_1") != F.col("user_2")) & (small >= large * F.lit(threshold) - F.lit(_EPS)))
+        .select("user_1", "user_2").distinct()
+    )
+
+
+def nearest_neighbors(movies: DataFrame, k: int = 10, first_threshold: float = THRESHOLDS[0]) -> DataFrame:
+    """For every user, the k most similar other users, ranked; exact, in at most two rounds.
+
+    Round one scores all prefix candidates at ``first_threshold``; a user
+    with k neighbors at or above it is settled.  For every other user the
+    k-th best scored neighbor (0 if fewer than k) bounds their answer from
+    below, and round two lists, for those users only, every neighbor at or
+    above the smallest such bound.
     """
     ranked = ranked_movies(movies).persist(StorageLevel.MEMORY_AND_DISK)
     sets = movie_sets(movies).persist(StorageLevel.MEMORY_AND_DISK)
-    remaining = movies.select("user_id").distinct()
-    settled: list[DataFrame] = []
+    order = Window.partitionBy("user_id").orderBy(*neighbor_order())
     try:
-        for t in thresholds:
-            scored = pairs_at_least(ranked, sets, t)
-            directed = scored.select(F.col("user_1").alias("user_id"), F.col("user_2").alias("neighbor_id"),
-                                     "common_count", "jaccard").unionByName(
-                scored.select(F.col("user_2").alias("user_id"), F.col("user_1").alias("neighbor_id"),
-                              "common_count", "jaccard"))
-            mine = directed.join(remaining, on="user_id", how="left_semi")
-            order = Window.partitionBy("user_id").orderBy(*neighbor_order())
-            whole = Window.partitionBy("user_id")
-            ranked_rows = mine.select("*", F.row_number().over(order).alias("rank"),
-                                      F.count(F.lit(1)).over(whole).alias("_found"))
-            done = ranked_rows if t <= 0 else ranked_rows.filter(F.col("_found") >= F.lit(k))
-            done = done.filter(F.col("rank") <= F.lit(k)).drop("_found").checkpoint(eager=True)
-            settled.append(done)
-            if t <= 0:
-                break
-            remaining = remaining.join(done.select("user_id").distinct(), on="user_id", how="left_anti") \
-                .checkpoint(eager=True)
+        first = _directed(scored_candidates(ranked, sets, first_threshold)).select(
+            "*", F.row_number().over(order).alias("rank")).persist(StorageLevel.MEMORY_AND_DISK)
+        per_user = first.groupBy("user_id").agg(
+            F.count_if(F.col("jaccard") >= F.lit(first_threshold)).alias("n_above"),
+            F.max(F.when(F.col("rank") == F.lit(k), F.col("jaccard"))).alias("kth"),
+        )
+        settled_users = per_user.filter(F.col("n_above") >= F.lit(k)).select("user_id").checkpoint(eager=True)
+        settled = first.filter(F.col("rank") <= F.lit(k)).join(settled_users, on="user_id", how="left_semi") \
+            .checkpoint(eager=True)
+        rest = movies.select("user_id").distinct().join(settled_users, on="user_id", how="left_anti") \
+            .join(per_user.select("user_id", "kth"), on="user_id", how="left").checkpoint(eager=True)
+        bound_row = rest.agg(F.count(F.lit(1)).alias("n"), F.min(F.coalesce("kth", F.lit(0.0))).alias("b")).first()
+        parts = [settled]
+        if bound_row.n:
+            bound = float(bound_row.b)
+            pairs = prefix_neighbors(ranked, bound, rest.select("user_id"))
+            second = score_pairs(pairs, sets, must_share=False).filter(F.col("jaccard") >= F.lit(bound)).select(
+                F.col("user_1").alias("user_id"), F.col("user_2").alias("neighbor_id"), "common_count", "jaccard")
+            parts.append(second.select("*", F.row_number().over(order).alias("rank"))
+                         .filter(F.col("rank") <= F.lit(k)).checkpoint(eager=True))
+        first.unpersist()
     finally:
         ranked.unpersist()
         sets.unpersist()
-    out = settled[0]
-    for part in settled[1:]:
+    out = parts[0]
+    for part in parts[1:]:
         out = out.unionByName(part)
     return out.select("user_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "common_count", "jaccard")
 
