@@ -205,7 +205,7 @@ def arrival_lag_profile(ratings: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating what the operators above return
+# Equivalent SQL (DuckDB dialect, tables as views) stating what the operators above return
 # on the landed tables with the jobs' defaults.
 
 RATINGS_NORMALIZE_SQL = """

@@ -342,7 +342,7 @@ def lsh_recall(movies: DataFrame, tables: int = 5, seed: int = 42) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the exact searches at min_ratings 2500.
+# Equivalent SQL (DuckDB dialect) for the exact searches at min_ratings 2500.
 
 EXACT_PAIRS_CTE = """
 act AS (SELECT user_id FROM ratings GROUP BY user_id HAVING count(*) >= 2500),

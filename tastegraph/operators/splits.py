@@ -171,7 +171,7 @@ def split_integrity(ratings: DataFrame, labelled: DataFrame, *, min_ratings: int
     ).select("c.check_name", "c.n")
 
 
-# Reference SQL (DuckDB dialect, tables as views) for the defaults: 0.8 / 0.1 / 0.1, min_ratings 500.
+# Equivalent SQL (DuckDB dialect, tables as views) for the defaults: 0.8 / 0.1 / 0.1, min_ratings 500.
 
 TEMPORAL_SPLIT_CTE = """
 temporal_split AS (

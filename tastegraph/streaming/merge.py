@@ -114,7 +114,7 @@ def merge_daily(spark: SparkSession, ratings: DataFrame, state: str, *, days_per
     return current_table(spark, state)
 
 
-# Reference SQL (DuckDB dialect): the table after every daily batch is the latest row per key.
+# Equivalent SQL (DuckDB dialect): the table after every daily batch is the latest row per key.
 CURRENT_RATINGS_SQL = """
 SELECT user_id, movie_id, rating, rated_epoch, received_at FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id, movie_id

@@ -17,6 +17,7 @@ def _write(folder, name, lines):
 
 
 def test_legacy_schema_nulls_bad_and_wide_fields(spark, scratch):
+    # Made-up export lines: a non-numeric id, a timestamp past 2^31 and a short line.
     path = _write(scratch, "ratings_a.csv", ["userId,movieId,rating,timestamp", "1,10,4.5,964982703",
                                               "2,x,3.0,964982703", "3,30,2.0,2147483648", "4,40"])
     legacy = sorted(tuple(r) for r in exports.read_ratings_csv(spark, path, legacy=True).collect())
@@ -34,6 +35,7 @@ def test_rating_files_trim_unquote_and_skip_headers(spark, scratch):
 
 
 def test_catalog_titles_keep_commas_and_quotes(spark, scratch):
+    # Made-up catalogue lines: a quoted title with commas and doubled quotes, padding and a bad id.
     path = _write(scratch, "movies_a.csv", ["movieId,title,genres", '1,"Say ""Hi"", Bob (1999)",A|B',
                                             "2, Spaced Title ,C", "x,Bad id,D"])
     rows = sorted((tuple(r) for r in exports.read_catalog_csv(spark, path).collect()), key=str)
@@ -42,7 +44,7 @@ def test_catalog_titles_keep_commas_and_quotes(spark, scratch):
     assert (None, "Bad id", "D") in rows
 
 
-def _reference_reason(line):
+def _plain_reason(line):
     text = line.rstrip("\r")
     if text.strip() == "":
         return "blank", None
@@ -69,7 +71,7 @@ def test_export_line_reasons_match_a_plain_parser(spark):
                                "source_file string, line_no bigint, line string")
     got = {r.line_no: (r.reason, None if r.reason else (r.user_id, r.movie_id, r.rating, r.rated_epoch))
            for r in parse_rating_lines(df).collect()}
-    want = {i + 1: _reference_reason(l) for i, l in enumerate(lines) if i > 0}
+    want = {i + 1: _plain_reason(l) for i, l in enumerate(lines) if i > 0}
     assert got == want
 
 
