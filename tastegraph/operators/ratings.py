@@ -9,8 +9,15 @@ from tastegraph.functions.time import epoch_month, epoch_seconds, epoch_to_ntz
 from tastegraph.schema import HALF_STARS, RATINGS_COLUMNS
 
 
-def normalize_ratings(ratings: DataFrame) -> DataFrame:
-    """Working schema: 64-bit ids, double rating, UTC ``timestamp_ntz``; rows without a movie dropped."""
+def normalize_ratings(ratings: DataFrame, *, latest_only: bool = False) -> DataFrame:
+    """Working schema: 64-bit ids, double rating, UTC ``timestamp_ntz``; rows without a movie dropped.
+
+    With ``latest_only`` each (user, movie) keeps only its current row
+    (see :func:`latest_per_key`), so repeats and re-ratings cannot land in
+    both train and test of a later split.
+    """
+    if latest_only:
+        ratings = latest_per_key(ratings)
     return ratings.filter(F.col("movie_id").isNotNull()).select(
         F.col("user_id").cast("bigint").alias("user_id"),
         F.col("movie_id").cast("bigint").alias("movie_id"),

@@ -40,10 +40,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_split(spark: SparkSession, path: str, label: str) -> DataFrame:
-    """One split dataset; only its folder is listed and read."""
+    """One split dataset; only its folder is listed and read.
+
+    Both layouts are read: ``split=<label>`` folders from :func:`write_splits`
+    and plain ``train`` / ``val`` / ``test`` folders written one per split.
+    """
     if label not in LABELS:
         raise ValueError(f"unknown split {label!r}")
-    return spark.read.parquet(f"{path.rstrip('/')}/split={label}")
+    base = path.rstrip("/")
+    folder = f"{base}/split={label}"
+    if not _exists(spark, folder) and _exists(spark, f"{base}/{label}"):
+        folder = f"{base}/{label}"
+    return spark.read.parquet(folder)
 
 
 def read_splits(spark: SparkSession, path: str) -> DataFrame:

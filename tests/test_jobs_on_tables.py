@@ -40,3 +40,18 @@ def test_random_pairs_and_cohorts_on_tables(spark, small_dir):
     rows = {r.pair_type: r for r in jobs.cohort_correlation(spark, small_dir).collect()}
     assert set(rows) == {"top_100_pairs", "random_100_pairs"}
     assert rows["random_100_pairs"].n_pairs == 100
+
+
+def test_split_reader_accepts_one_folder_per_split(spark, small_dir, scratch):
+    from tastegraph.sources import splits_io
+    labelled = split_ratings(read_ratings(spark, small_dir), order="temporal", min_ratings=20)
+    for label in ("train", "val", "test"):
+        labelled.filter(f"split = '{label}'").drop("split").write.parquet(f"{scratch}/{label}")
+    back = splits_io.read_splits(spark, scratch)
+    assert back.exceptAll(labelled).count() == 0 and labelled.exceptAll(back).count() == 0
+
+
+def test_latest_only_normalisation_keeps_one_row_per_key(spark, small_dir):
+    from tastegraph.operators.ratings import normalize_ratings
+    rows = normalize_ratings(read_ratings(spark, small_dir), latest_only=True)
+    assert rows.count() == rows.select("user_id", "movie_id").distinct().count()
