@@ -78,3 +78,23 @@ def dense_index(df: DataFrame, key: str, lead: Column, *, shift: int, out: str =
         .withColumn(out, F.col(_OFFSET) + F.row_number().over(inside) - F.lit(1))
         .drop(_BUCKET, _OFFSET)
     )
+
+
+def ranks_by_count(df: DataFrame, count_col: str, key: str, *, shift: int = 20, out: str = "rank") -> DataFrame:
+    """1-based rank of every row by ``count_col`` descending, then ``key`` ascending.
+
+    Rows are bucketed by (count, key >> shift), a monotone prefix of the
+    order, so no task ranks more than 2**shift keys; only the bucket counts,
+    one row per distinct count and key range, meet in one task.
+    """
+    keyed = df.withColumn(_BUCKET, F.shiftright(F.col(key), shift))
+    counts = keyed.groupBy(count_col, _BUCKET).agg(F.count(F.lit(1)).alias(_BUCKET_ROWS))
+    before = Window.orderBy(F.desc(count_col), F.asc(_BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(count_col, _BUCKET,
+                            F.coalesce(F.sum(_BUCKET_ROWS).over(before), F.lit(0)).cast("bigint").alias(_OFFSET))
+    inside = Window.partitionBy(count_col, _BUCKET).orderBy(F.col(key))
+    return (
+        keyed.join(offsets, on=[count_col, _BUCKET], how="inner")
+        .withColumn(out, F.col(_OFFSET) + F.row_number().over(inside))
+        .drop(_BUCKET, _OFFSET)
+    )
