@@ -60,14 +60,14 @@ def ratings_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rating per (user, movie), written as a key-sorted table and read back."""
     from tastegraph.sources.keyed import write_keyed
     path = work_dir(spark, "ratings-current")
-    return write_keyed(rops.latest_per_key(read_ratings(spark, data_dir)), path, ["user_id", "movie_id"])
+    return write_keyed(rops.latest_per_key(read_ratings(spark, data_dir)), path, ["user_id", "movie_id"], mode="overwrite")
 
 
 def ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with its validation reason; clean and quarantined rows written apart."""
     from tastegraph.sources.quality import write_quarantine
     labelled = rops.quarantine_reason(read_ratings(spark, data_dir))
-    return write_quarantine(spark, labelled, work_dir(spark, "ratings-quarantine"))
+    return write_quarantine(spark, labelled, work_dir(spark, "ratings-quarantine"), mode="overwrite")
 
 
 def ratings_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +150,7 @@ def written_split(spark: SparkSession, data_dir: str, order: str = "random", kee
                   *, show: bool = True, files: int | None = None) -> str:
     """Compute a split, write the three datasets, print their summary; return their folder."""
     labelled = _split(spark, data_dir, order, keep_inactive)
-    path = splits_io.write_splits(labelled, work_dir(spark, f"split-{order}"), files=files)
+    path = splits_io.write_splits(labelled, work_dir(spark, f"split-{order}"), files=files, mode="overwrite")
     if show:
         splits.split_summary(splits_io.read_splits(spark, path)).orderBy("split").show()
     return path
@@ -273,7 +273,7 @@ def similar_pairs_report(spark: SparkSession, data_dir: str, path: str | None =
     from tastegraph.operators.similarity import lsh_top_pairs
     from tastegraph.sources.reports import read_pairs_report, write_pairs_report
     top = lsh_top_pairs(_similar_movies(spark, data_dir), TOP_N, 5, 42)
-    path = write_pairs_report(top, path or work_dir(spark, "similar-pairs"))
+    path = write_pairs_report(top, path or work_dir(spark, "similar-pairs"), mode="overwrite")
     return path, read_pairs_report(spark, path)
 
 
@@ -328,13 +328,14 @@ def cohort_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     rand = draw(ratings.select("user_id"), TOP_N, 42).select(
         F.lit("random_100_pairs").alias("pair_type"), "user_1", "user_2")
     summary = cohorts(top.unionByName(rand), ratings, ["top_100_pairs", "random_100_pairs"])
-    return write_cohort_report(spark, summary, work_dir(spark, "cohort-correlation"))
+    return write_cohort_report(spark, summary, work_dir(spark, "cohort-correlation"), mode="overwrite")
 
 
 def csv_result_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact top pairs written as a CSV report and read back with inferred types."""
     from tastegraph.sources.reports import read_pairs_report_inferred, write_pairs_report
-    path = write_pairs_report(top_similar_users_exact(spark, data_dir), work_dir(spark, "pairs-roundtrip"))
+    path = write_pairs_report(top_similar_users_exact(spark, data_dir), work_dir(spark, "pairs-roundtrip"),
+                              mode="overwrite")
     return read_pairs_report_inferred(spark, path)
 
 
@@ -346,9 +347,17 @@ def _random_parts(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, D
 
 
 def _published_model(spark: SparkSession, data_dir: str):
+    """The rank-100 model on the random split, or None when the split has no usable train rows."""
     from tastegraph.operators import als
     path, train, _, test = _random_parts(spark, data_dir)
-    return als.fit_als(train, rank=100, reg_param=0.05, max_iter=20, seed=42), train, test
+    try:
+        return als.fit_als(train, rank=100, reg_param=0.05, max_iter=20, seed=42), train, test
+    except als.EmptyTrainingSet:
+        return None, train, test
+
+
+def _empty(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.createDataFrame([], schema)
 
 
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,6 +373,8 @@ def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and movie factors at rank 100, regularisation 0.05."""
     from tastegraph.operators import als
     fitted, _, _ = _published_model(spark, data_dir)
+    if fitted is None:
+        return _empty(spark, "side string, id bigint, features array<float>")
     return als.factors(fitted)
 
 
@@ -371,6 +382,8 @@ def als_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of the rank-100 model; unseen users and movies dropped."""
     from tastegraph.operators import als
     fitted, _, test = _published_model(spark, data_dir)
+    if fitted is None:
+        return _empty(spark, "user_id bigint, movie_id bigint, rating double, prediction double")
     return fitted.predict(als.model_rows(test)).select("user_id", "movie_id", "rating", "prediction")
 
 
@@ -379,13 +392,18 @@ def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     from tastegraph.operators import als
     from tastegraph.sources.keyed import write_keyed
     fitted, _, _ = _published_model(spark, data_dir)
-    return write_keyed(als.recommend(fitted, TOP_N), work_dir(spark, "als-recommendations"), ["user_id", "rank"])
+    if fitted is None:
+        return _empty(spark, "user_id bigint, rank int, movie_id bigint, score double")
+    return write_keyed(als.recommend(fitted, TOP_N), work_dir(spark, "als-recommendations"), ["user_id", "rank"],
+                       mode="overwrite")
 
 
 def als_unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 100 unseen movies per train user by predicted score."""
     from tastegraph.operators import als
     fitted, train, _ = _published_model(spark, data_dir)
+    if fitted is None:
+        return _empty(spark, "user_id bigint, rank int, movie_id bigint, score double")
     return als.recommend_unseen(fitted, train, TOP_N)
 
 
@@ -422,7 +440,7 @@ def export_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     from tastegraph.sources.quality import write_quarantine
     lines = files_named(read_table(spark, data_dir, "export_lines"), "ratings_")
     checked = parse_rating_lines(lines)
-    written = write_quarantine(spark, checked, work_dir(spark, "export-quarantine"))
+    written = write_quarantine(spark, checked, work_dir(spark, "export-quarantine"), mode="overwrite")
     return written.select("source_file", "line_no", "reason", "user_id", "movie_id", "rating", "rated_epoch")
 
 
@@ -431,7 +449,8 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     from tastegraph.sources.catalog import upsert_catalog
     from tastegraph.sources.export_lines import files_named, parse_catalog_lines
     updates = parse_catalog_lines(files_named(read_table(spark, data_dir, "export_lines"), "movies_"))
-    return upsert_catalog(spark, read_table(spark, data_dir, "movies"), updates, work_dir(spark, "catalog"))
+    return upsert_catalog(spark, read_table(spark, data_dir, "movies"), updates, work_dir(spark, "catalog"),
+                          mode="overwrite")
 
 
 def ratings_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

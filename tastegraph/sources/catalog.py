@@ -34,6 +34,7 @@ def merge_catalog(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def upsert_catalog(spark: SparkSession, stored: DataFrame, updates: DataFrame, path: str) -> DataFrame:
+def upsert_catalog(spark: SparkSession, stored: DataFrame, updates: DataFrame, path: str, *,
+                   mode: str = "errorifexists") -> DataFrame:
     """Merge ``updates`` into ``stored`` and write the result keyed by movie id at ``path``."""
-    return write_keyed(merge_catalog(stored, updates), path, ["movie_id"])
+    return write_keyed(merge_catalog(stored, updates), path, ["movie_id"], mode=mode)

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 
 def write_quarantine(spark: SparkSession, labelled: DataFrame, path: str, *, reason: str = "reason",
-                     show: bool = True) -> DataFrame:
+                     show: bool = True, mode: str = "errorifexists") -> DataFrame:
     """Write ``status=clean`` (valid rows) and ``status=quarantine`` (rows with a reason) in one job.
 
     Prints the count per reason and returns every row read back with its
     reason (null for clean rows).
     """
     status = F.when(F.col(reason).isNull(), "clean").otherwise("quarantine")
-    labelled.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    labelled.withColumn("status", status).write.mode(mode).partitionBy("status").parquet(path)
     written = spark.read.parquet(path)
     if show:
         written.groupBy(reason).count().orderBy(reason).show(truncate=False)

@@ -9,8 +9,10 @@ from tastegraph.functions.hashing import seeded_hash
 from tastegraph.operators.splits import LABELS
 
 
-def write_splits(labelled: DataFrame, path: str, *, files: int | None = None) -> str:
-    """Write ``split=train``, ``split=val`` and ``split=test`` under ``path`` in one job, replacing it.
+def write_splits(labelled: DataFrame, path: str, *, files: int | None = None, mode: str = "errorifexists") -> str:
+    """Write ``split=train``, ``split=val`` and ``split=test`` under ``path`` in one job.
+
+    ``mode='overwrite'`` replaces earlier output at ``path``.
 
     By default the labelled rows are written as they are partitioned, with
     no extra shuffle.  With ``files``, rows are first spread over that many
@@ -21,7 +23,7 @@ def write_splits(labelled: DataFrame, path: str, *, files: int | None = None) ->
     if files:
         labelled = labelled.repartition(files, seeded_hash(0, *labelled.columns))
     (
-        labelled.write.mode("overwrite")
+        labelled.write.mode(mode)
         .option("compression", "snappy")
         .partitionBy("split")
         .parquet(path)
@@ -29,7 +31,7 @@ def write_splits(labelled: DataFrame, path: str, *, files: int | None = None) ->
     spark = labelled.sparkSession
     for label in LABELS:
         if not _exists(spark, f"{path}/split={label}"):
-            labelled.limit(0).drop("split").write.mode("overwrite").parquet(f"{path}/split={label}")
+            labelled.limit(0).drop("split").write.parquet(f"{path}/split={label}")
     return path
 
 
