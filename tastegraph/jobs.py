@@ -113,6 +113,11 @@ def genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.genre_popularity(read_ratings(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
+def genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings volume and mean rating per genre per year of rating time."""
+    return catalog.genre_trends(read_ratings(spark, data_dir), read_table(spark, data_dir, "movies"))
+
+
 def movie_year_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean titles and release years of the catalogue."""
     return catalog.movie_year_parse(read_table(spark, data_dir, "movies"))

@@ -12,8 +12,9 @@ def small_dir(data_root):
     return f"{data_root}/sf0.001"
 
 
-def test_written_temporal_split_passes_its_integrity_checks(spark, small_dir):
-    checks = {r.check_name: r.n for r in jobs.split_integrity_check(spark, small_dir).collect()}
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_written_temporal_split_passes_its_integrity_checks(spark, data_root, folder):
+    checks = {r.check_name: r.n for r in jobs.split_integrity_check(spark, f"{data_root}/{folder}").collect()}
     assert checks["active_rows"] == checks["labelled_rows"]
     assert all(checks[k] == 0 for k in ("missing_rows", "extra_rows", "size_rule_users", "order_users"))
 
@@ -55,3 +56,22 @@ def test_latest_only_normalisation_keeps_one_row_per_key(spark, small_dir):
     from tastegraph.operators.ratings import normalize_ratings
     rows = normalize_ratings(read_ratings(spark, small_dir), latest_only=True)
     assert rows.count() == rows.select("user_id", "movie_id").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_hot_bucketed_split_equals_the_plain_split_on_tables(spark, data_root, folder):
+    ratings = read_ratings(spark, f"{data_root}/{folder}")
+    for order in ("random", "temporal"):
+        plain = split_ratings(ratings, order=order, min_ratings=30)
+        bucketed = split_ratings(ratings, order=order, min_ratings=30, hot_rows=100)
+        assert plain.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(plain).count() == 0
+
+
+def test_profile_and_latest_rows_on_odd_tables(spark, data_root):
+    from tastegraph.operators.ratings import latest_per_key, ratings_profile
+    ratings = read_ratings(spark, f"{data_root}/odd")
+    profile = ratings_profile(ratings).first()
+    assert profile.n_rows == ratings.count()
+    assert profile.n_repeated == ratings.count() - ratings.distinct().count()
+    latest = latest_per_key(ratings)
+    assert latest.agg({"n_versions": "sum"}).first()[0] == ratings.filter("movie_id is not null").count()

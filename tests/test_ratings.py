@@ -85,3 +85,14 @@ def test_threshold_coverage_counts_users_and_rows(spark):
     got = {r.min_ratings: (r.n_users, r.n_rows, r.row_share)
            for r in rops.activity_threshold_coverage(df, [1, 2, 5, 7]).collect()}
     assert got == {1: (3, 9, 1.0), 2: (2, 8, 8 / 9), 5: (1, 6, 6 / 9), 7: (0, 0, 0.0)}
+
+
+def test_genre_trends_by_year(spark):
+    from tastegraph.operators.catalog import genre_trends
+    movies = spark.createDataFrame([(1, "A", "Drama|Comedy"), (2, "B", "drama")], "movie_id bigint, title string, genres string")
+    jan_2001, jan_2002 = 978307200, 1009843200
+    ratings = ratings_frame(spark, [(1, 1, 4.0, jan_2001), (2, 2, 2.0, jan_2001), (3, 1, None, jan_2002),
+                                    (4, 2, 5.0, None), (5, 3, 1.0, jan_2001)])
+    got = {(r.genre, r.year): (r.n_ratings, r.avg_rating) for r in genre_trends(ratings, movies).collect()}
+    assert got == {("drama", 2001): (2, 3.0), ("comedy", 2001): (1, 4.0), ("drama", 2002): (1, None),
+                   ("comedy", 2002): (1, None)}
