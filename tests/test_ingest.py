@@ -103,3 +103,10 @@ def test_catalog_upsert_is_idempotent(spark, scratch):
     assert got == {1: ("Second", None, "updated"), 2: ("Keep", "B", "kept"), 3: ("New", "C", "updated")}
     twice = merge_catalog(once, updates)
     assert sorted(twice.collect()) == sorted(once.collect())
+
+
+def test_parse_mode_can_drop_bad_rows(spark, scratch):
+    # Made-up export lines: one good line and one with a non-numeric id.
+    path = _write(scratch, "ratings_d.csv", ["userId,movieId,rating,timestamp", "1,2,3.0,4", "x,2,3.0,4"])
+    assert exports.read_ratings_csv(spark, path).count() == 2
+    assert [tuple(r) for r in exports.read_ratings_csv(spark, path, mode="DROPMALFORMED").collect()] == [(1, 2, 3.0, 4)]
