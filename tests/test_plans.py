@@ -26,3 +26,22 @@ def test_profile_scan_reads_only_needed_columns(spark, data_root):
 def test_shared_list_metrics_broadcast_the_bounded_list(spark, data_root):
     df = jobs.ranking_metrics_per_user(spark, f"{data_root}/sf0.001")
     assert "BroadcastHashJoin" in _plan(df) or "BroadcastExchange" in _plan(df)
+
+
+def test_popularity_and_similarity_stay_in_the_jvm(spark):
+    from tastegraph.operators.popularity import popularity_unseen
+    from tastegraph.operators.similarity import movie_sets, prefix_candidates, ranked_movies, score_pairs
+    from tests.test_similarity import small_ratings, user_movies
+    ratings = small_ratings(spark)
+    movies = user_movies(ratings, 1)
+    scored = score_pairs(prefix_candidates(ranked_movies(movies), 0.5), movie_sets(movies), must_share=False)
+    for df in (popularity_unseen(ratings, ratings, 3), scored):
+        plan = _plan(df)
+        assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_tag_folding_is_arrow_batched(spark):
+    from tastegraph.operators.catalog import tag_normalized_counts
+    tags = spark.createDataFrame([(1, 1, "A b")], "user_id bigint, movie_id bigint, tag string")
+    plan = _plan(tag_normalized_counts(tags))
+    assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
