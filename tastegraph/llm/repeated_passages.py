@@ -9,7 +9,7 @@ a block of such texts puts equal windows next to each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -164,6 +164,7 @@ def _ranges(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the listed ranges out; columns after the third pass through."""
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
@@ -181,10 +182,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 spans.append(n)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(map(len, texts), pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
-                 pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                 pa.array(kept, pa.binary()), *part.columns[3:]],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", *part.schema.names[3:]])
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 100, carry: Sequence[str] = ()) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes which also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further left in
@@ -195,18 +197,21 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
 
     A null text counts as empty.  A row without a doc_id is returned whole.
     Rows that repeat a doc_id must repeat its text, and count as one document.
-    Other columns are ignored.
+    Columns named in ``carry`` come back in a struct ``row``; others are ignored.
     """
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    runs = source.where("doc_id is not null").mapInArrow(_runs(length), "key long, doc_id long, start int, windows int")
+    rest = [F.struct(*carry).alias("row")] if carry else []
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *rest)
+    runs = source.select("doc_id", "text").where("doc_id is not null").mapInArrow(_runs(length), "key long, doc_id long, start int, windows int")
     repeated = stored(runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
                       .select("key", (F.col("n") >= COMMON).alias("common")))
     wanted = (runs.join(repeated, "key").groupBy("doc_id")
               .agg(F.collect_list(F.struct("start", "windows", "key", "common")).alias("runs")))
     by_doc = source.repartition("doc_id")
-    parts = by_doc.join(wanted, "doc_id").mapInArrow(_cut(length), "key long, doc_id long, start int, part binary")
+    parts = by_doc.join(wanted, "doc_id").select("doc_id", "text", "runs").mapInArrow(_cut(length), "key long, doc_id long, start int, part binary")
     cuts = (parts.repartition("key").sortWithinPartitions("key", "doc_id", "start")
             .mapInArrow(_search(length), "doc_id long, a int, b int")
             .groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("cuts")))
-    return by_doc.join(cuts, "doc_id", "left").select("doc_id", "text", "cuts").mapInArrow(
-        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    if carry:
+        schema += f", row {source.schema['row'].dataType.simpleString()}"
+    return by_doc.join(cuts, "doc_id", "left").select("doc_id", "text", "cuts", *(["row"] if carry else [])).mapInArrow(_remove, schema)
