@@ -146,15 +146,16 @@ def approx_item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- splits --------------------------------------------------------------
 
-def _split(spark: SparkSession, data_dir: str, order: str, keep_inactive: bool = False) -> DataFrame:
+def _split(spark: SparkSession, data_dir: str, order: str, keep_inactive: bool = False,
+           min_ratings: int = SPLIT_MIN_RATINGS) -> DataFrame:
     return splits.split_ratings(read_ratings(spark, data_dir), order=order, seed=42,
-                                min_ratings=SPLIT_MIN_RATINGS, keep_inactive=keep_inactive)
+                                min_ratings=min_ratings, keep_inactive=keep_inactive)
 
 
 def written_split(spark: SparkSession, data_dir: str, order: str = "random", keep_inactive: bool = False,
-                  *, show: bool = True, files: int | None = None) -> str:
+                  *, show: bool = True, files: int | None = None, min_ratings: int = SPLIT_MIN_RATINGS) -> str:
     """Compute a split, write the three datasets, print their summary; return their folder."""
-    labelled = _split(spark, data_dir, order, keep_inactive)
+    labelled = _split(spark, data_dir, order, keep_inactive, min_ratings)
     path = splits_io.write_splits(labelled, work_dir(spark, f"split-{order}"), files=files, mode="overwrite")
     if show:
         splits.split_summary(splits_io.read_splits(spark, path)).orderBy("split").show()
@@ -242,10 +243,10 @@ def popularity_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_popularity(spark, written_split(spark, data_dir, "random"), TOP_N)
 
 
-def popularity_eval_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
+def popularity_eval_temporal(spark: SparkSession, data_dir: str, min_ratings: int = SPLIT_MIN_RATINGS) -> DataFrame:
     """Popularity baseline on the temporal split, scored on val and test."""
     from tastegraph.plans.evaluation import evaluate_popularity
-    return evaluate_popularity(spark, written_split(spark, data_dir, "temporal"), TOP_N)
+    return evaluate_popularity(spark, written_split(spark, data_dir, "temporal", min_ratings=min_ratings), TOP_N)
 
 
 # ---- similar users -------------------------------------------------------
@@ -313,8 +314,8 @@ def co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of each exact top pair."""
-    from tastegraph.operators.correlation import pair_correlation as corr
-    return corr(co_ratings(spark, data_dir))
+    from tastegraph.operators.correlation import correlate_pairs
+    return correlate_pairs(top_similar_users_exact(spark, data_dir), read_ratings(spark, data_dir))
 
 
 def random_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,17 +353,10 @@ def _random_parts(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, D
 
 
 def _published_model(spark: SparkSession, data_dir: str):
-    """The rank-100 model on the random split, or None when the split has no usable train rows."""
+    """The rank-100 model on the random split."""
     from tastegraph.operators import als
     path, train, _, test = _random_parts(spark, data_dir)
-    try:
-        return als.fit_als(train, rank=100, reg_param=0.05, max_iter=20, seed=42), train, test
-    except als.EmptyTrainingSet:
-        return None, train, test
-
-
-def _empty(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    return als.fit_als(train, rank=100, reg_param=0.05, max_iter=20, seed=42), train, test
 
 
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,8 +372,6 @@ def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and movie factors at rank 100, regularisation 0.05."""
     from tastegraph.operators import als
     fitted, _, _ = _published_model(spark, data_dir)
-    if fitted is None:
-        return _empty(spark, "side string, id bigint, features array<float>")
     return als.factors(fitted)
 
 
@@ -387,8 +379,6 @@ def als_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of the rank-100 model; unseen users and movies dropped."""
     from tastegraph.operators import als
     fitted, _, test = _published_model(spark, data_dir)
-    if fitted is None:
-        return _empty(spark, "user_id bigint, movie_id bigint, rating double, prediction double")
     return fitted.predict(als.model_rows(test)).select("user_id", "movie_id", "rating", "prediction")
 
 
@@ -397,8 +387,6 @@ def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     from tastegraph.operators import als
     from tastegraph.sources.keyed import write_keyed
     fitted, _, _ = _published_model(spark, data_dir)
-    if fitted is None:
-        return _empty(spark, "user_id bigint, rank int, movie_id bigint, score double")
     return write_keyed(als.recommend(fitted, TOP_N), work_dir(spark, "als-recommendations"), ["user_id", "rank"],
                        mode="overwrite")
 
@@ -407,8 +395,6 @@ def als_unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 100 unseen movies per train user by predicted score."""
     from tastegraph.operators import als
     fitted, train, _ = _published_model(spark, data_dir)
-    if fitted is None:
-        return _empty(spark, "user_id bigint, rank int, movie_id bigint, score double")
     return als.recommend_unseen(fitted, train, TOP_N)
 
 

@@ -82,6 +82,7 @@ def _cut(length: int):
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
                 rows = []
+                part = part.filter(part.column(2).is_valid())
                 for doc_id, text, runs in zip(part.column(0).to_pylist(), _bytes(part.column(1)), part.column(2)):
                     start, windows, key, common = (runs.values.field(i).to_numpy(zero_copy_only=False) for i in range(4))
                     rows += [(k, doc_id, s, text[s: s + w + length - 1])
@@ -207,7 +208,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, carry: Sequence
     wanted = (runs.join(repeated, "key").groupBy("doc_id")
               .agg(F.collect_list(F.struct("start", "windows", "key", "common")).alias("runs")))
     by_doc = source.repartition("doc_id")
-    parts = by_doc.join(wanted, "doc_id").select("doc_id", "text", "runs").mapInArrow(_cut(length), "key long, doc_id long, start int, part binary")
+    # Both joins are outer ones on all columns, so that they share one shuffle of the texts.
+    parts = by_doc.join(wanted, "doc_id", "left").select("doc_id", "text", "runs", *(["row"] if carry else [])).mapInArrow(_cut(length), "key long, doc_id long, start int, part binary")
     cuts = (parts.repartition("key").sortWithinPartitions("key", "doc_id", "start")
             .mapInArrow(_search(length), "doc_id long, a int, b int")
             .groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("cuts")))

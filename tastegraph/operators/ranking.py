@@ -54,7 +54,8 @@ def positions_within_groups(
     offsets = bucket_rows.select(
         *group_cols, _BUCKET, F.coalesce(F.sum(_BUCKET_ROWS).over(before), F.lit(0)).cast("bigint").alias(_OFFSET)
     )
-    joined = keyed.join(offsets, on=[*group_cols, _BUCKET], how="left")
+    # The hint keeps the shuffle on group and bucket: a broadcast join would leave a heavy group in one task.
+    joined = keyed.join(offsets.hint("merge"), on=[*group_cols, _BUCKET], how="left")
     inside = Window.partitionBy(*group_cols, _BUCKET).orderBy(*order_cols)
     return joined.withColumn(
         out, F.coalesce(F.col(_OFFSET), F.lit(0)) + F.row_number().over(inside) - F.lit(1)

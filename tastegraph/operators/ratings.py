@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,15 +100,17 @@ def user_item_sets(ratings: DataFrame, min_ratings: int = 1) -> DataFrame:
     )
 
 
-def latest_per_key(ratings: DataFrame) -> DataFrame:
+def latest_per_key(ratings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One current row per (user, movie): latest rated_epoch, then received_at, then larger rating.
 
+    Columns named in ``within`` join the key.
+
     ``max`` over a struct orders nulls lowest, which is the tie rule; the
     aggregate is partial, so a key re-rated many times is reduced map-side.
     """
     return (
         ratings.filter(F.col("movie_id").isNotNull())
-        .groupBy("user_id", "movie_id")
+        .groupBy("user_id", "movie_id", *within)
         .agg(
             F.max(F.struct("rated_epoch", "received_at", "rating")).alias("latest"),
             F.count(F.lit(1)).alias("n_versions"),
@@ -116,7 +120,7 @@ def latest_per_key(ratings: DataFrame) -> DataFrame:
             F.col("latest.rating").alias("rating"),
             F.col("latest.rated_epoch").alias("rated_epoch"),
             F.col("latest.received_at").alias("received_at"),
-            "n_versions",
+            "n_versions", *within,
         )
     )
 

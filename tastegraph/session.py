@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_own_roots: dict[str, str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -18,7 +19,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without that setting gets a fresh folder of its own, because a
     machine-local folder is useless to executors on other hosts.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or _own_roots.get(spark.sparkContext.applicationId)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -26,7 +27,7 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="tastegraph-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        _own_roots[spark.sparkContext.applicationId] = root
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -2,9 +2,9 @@
 
 The table is kept merge-on-read, so a commit writes only its own batch:
 
-* ``deltas/v=N``  the batch's rows reduced to one latest row per key;
+* ``deltas/v=N/batch_date=D``  the rows of arrival date D, one latest row per key;
 * ``applied/v=N`` the arrival dates commit N applied; its presence is what
-  makes commit N count, and it is written after the delta;
+  makes commit N count, and it is written after the deltas;
 * ``base/v=N`` with ``base_done/v=N``  an optional compaction of everything
   up to commit N into one keyed table.
 
@@ -20,21 +20,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegraph.functions.time import epoch_date, epoch_seconds
 from tastegraph.operators.ratings import latest_per_key
 from tastegraph.schema import RATINGS_COLUMNS, RATINGS_SCHEMA
+from tastegraph.sources.tables import read_if_present
+
+APPLIED_SCHEMA = "batch_date date, v long"
 
 
 def arrival_date(ratings: DataFrame) -> DataFrame:
     """Rows with a movie, labelled with the UTC date they arrived."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / F.lit(86400)).cast("int"))
-    return ratings.filter(F.col("movie_id").isNotNull()).withColumn("batch_date", day)
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    return ratings.filter(F.col("movie_id").isNotNull()).withColumn("batch_date", epoch_date(epoch_seconds("received_at")))
 
 
 def _latest(rows: DataFrame) -> DataFrame:
@@ -43,11 +39,11 @@ def _latest(rows: DataFrame) -> DataFrame:
 
 def current_table(spark: SparkSession, state: str) -> DataFrame:
     """The current-ratings table: newest compacted base plus the committed deltas after it."""
-    applied = _read_or_none(spark, f"{state}/applied")
+    applied = read_if_present(spark, f"{state}/applied", APPLIED_SCHEMA)
     if applied is None:
         return spark.createDataFrame([], RATINGS_SCHEMA)
     last = applied.agg(F.max("v")).first()[0]
-    done = _read_or_none(spark, f"{state}/base_done")
+    done = read_if_present(spark, f"{state}/base_done", "done long, v long")
     base_version = 0
     if done is not None:
         base_version = done.filter(F.col("v") <= last).agg(F.max("v")).first()[0] or 0
@@ -62,34 +58,19 @@ def current_table(spark: SparkSession, state: str) -> DataFrame:
     return _latest(rows)
 
 
-def _stage_incoming(spark: SparkSession, ratings: DataFrame, state: str) -> DataFrame:
-    """Land the input once under ``incoming/``, partitioned by arrival year, for pruned batch reads.
-
-    Range partitioning on arrival time keeps tasks balanced and each file
-    within a narrow time range, so Parquet statistics on ``batch_date``
-    skip most files of a year as well.  A resumed run reuses a complete
-    landing.
-    """
-    path = f"{state}/incoming"
-    if _read_or_none(spark, f"{state}/incoming_done") is None:
-        rows = arrival_date(ratings).withColumn("batch_year", F.year("batch_date"))
-        parts = max(spark.sparkContext.defaultParallelism, 1)
-        rows.repartitionByRange(parts, "received_at").sortWithinPartitions("received_at") \
-            .write.mode("overwrite").partitionBy("batch_year").parquet(path)
-        spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{state}/incoming_done")
-    return spark.read.parquet(path)
-
-
 def merge_daily(spark: SparkSession, ratings: DataFrame, state: str, *, days_per_commit: int = 366,
                 max_commits: int | None = None, compact_every: int = 16) -> DataFrame:
-    """Apply pending arrival days in date order, ``days_per_commit`` per commit; return the current table.
-
-    ``max_commits`` stops early, as a stopped job would; calling again
-    resumes.  Every ``compact_every`` commits the table is compacted into a
-    new base so reads stay short.
+    """Apply the arrival days of ``ratings`` that weren't applied before; return the current table.
+
+    Every day is a batch with a record and a delta folder of its own.  One
+    commit writes ``days_per_commit`` of them, in date order, so a long
+    backlog needs few passes over the input.  A later call with newer days
+    applies just those.  A day is applied once: pass it when it is complete.
+    ``max_commits`` stops early, as a stopped job would; calling again resumes.
+    Every ``compact_every`` commits the table is compacted into a new base.
     """
-    rows = _stage_incoming(spark, ratings, state)
-    applied = _read_or_none(spark, f"{state}/applied")
+    rows = arrival_date(ratings)
+    applied = read_if_present(spark, f"{state}/applied", APPLIED_SCHEMA)
     version = 0 if applied is None else (applied.agg(F.max("v")).first()[0] or 0)
     pending = rows.select("batch_date").distinct()
     if applied is not None:
@@ -99,18 +80,16 @@ def merge_daily(spark: SparkSession, ratings: DataFrame, state: str, *, days_per
     for start in range(0, len(days), days_per_commit):
         if max_commits is not None and commits >= max_commits:
             break
-        chunk = days[start:start + days_per_commit]
-        years = sorted({d.year for d in chunk})
-        batch = rows.filter(F.col("batch_year").isin(years) & F.col("batch_date").between(chunk[0], chunk[-1])) \
-            .select(*RATINGS_COLUMNS)
+        chunk = spark.createDataFrame([(d,) for d in days[start:start + days_per_commit]], "batch_date date")
         version += 1
-        _latest(batch).write.mode("overwrite").parquet(f"{state}/deltas/v={version}")
-        spark.createDataFrame([(d,) for d in chunk], "batch_date date").write.mode("overwrite") \
-            .parquet(f"{state}/applied/v={version}")
+        batch = rows.join(F.broadcast(chunk), "batch_date", "left_semi")
+        latest_per_key(batch, ["batch_date"]).select(*RATINGS_COLUMNS, "batch_date").repartition("batch_date") \
+            .write.mode("overwrite").partitionBy("batch_date").parquet(f"{state}/deltas/v={version}")
+        chunk.write.mode("overwrite").parquet(f"{state}/applied/v={version}")
         commits += 1
         if version % compact_every == 0:
             current_table(spark, state).write.mode("overwrite").parquet(f"{state}/base/v={version}")
-            spark.createDataFrame([(version,)], "v long").write.mode("overwrite").parquet(f"{state}/base_done/v={version}")
+            spark.createDataFrame([(version,)], "done long").write.mode("overwrite").parquet(f"{state}/base_done/v={version}")
     return current_table(spark, state)
 
 

@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from tastegraph.session import checkpoint_root
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,8 +19,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tastegraph-tests-"))
+    checkpoint_root(session)
     yield session
 
 

@@ -1,9 +1,12 @@
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tastegraph.sources.tables import read_if_present
 from tastegraph.streaming import aggregates, ingest, merge
+from tests.conftest import ratings_frame
 
 
 def _arrivals(spark, data_dir, folder, batches=4):
@@ -73,3 +76,40 @@ def test_incremental_merge_resumes_to_the_same_table(spark, data_root, scratch):
     for other in (one_shot, again):
         assert resumed.exceptAll(other).count() == 0 and other.exceptAll(resumed).count() == 0
     assert resumed.count() == resumed.select("user_id", "movie_id").distinct().count()
+
+
+def test_merge_applies_days_that_arrive_later(spark, scratch):
+    state = os.path.join(scratch, "state")
+    day = 86400
+    rows = [(1, 1, 3.0, 100 * day), (1, 1, 4.0, 101 * day), (2, 1, 5.0, 101 * day)]
+    merge.merge_daily(spark, ratings_frame(spark, rows), state)
+    later = [*rows, (1, 1, 2.0, 102 * day), (3, 9, 1.0, 103 * day)]
+    got = {(r.user_id, r.movie_id, r.rating) for r in merge.merge_daily(spark, ratings_frame(spark, later), state).collect()}
+    assert got == {(1, 1, 2.0), (2, 1, 5.0), (3, 9, 1.0)}
+    applied = spark.read.parquet(f"{state}/applied")
+    assert sorted((str(r.batch_date), r.v) for r in applied.collect()) == [
+        ("1970-04-12", 1), ("1970-04-13", 1), ("1970-04-14", 2), ("1970-04-15", 2)]
+
+
+def test_unreadable_state_is_an_error_not_an_empty_state(spark, scratch):
+    assert read_if_present(spark, os.path.join(scratch, "none"), "v long") is None
+    broken = os.path.join(scratch, "broken.parquet")
+    with open(broken, "w") as file:
+        file.write("no parquet")
+    with pytest.raises(Exception):
+        read_if_present(spark, broken, "v long").count()
+
+
+def test_daily_counts_drop_rows_received_too_late(spark, scratch):
+    day = 86400
+    landing = os.path.join(scratch, "landing")
+    times = [(100 * day, 101), (100 * day, 131), (100 * day, 130), (140 * day + 5, 141)]
+    rows = spark.createDataFrame([(i, 1, 3.0, t, received * day) for i, (t, received) in enumerate(times)],
+                                 "user_id long, movie_id long, rating float, rated_epoch long, r long")
+    rows.select("user_id", "movie_id", "rating", "rated_epoch", F.timestamp_seconds("r").alias("received_at")) \
+        .coalesce(1).write.parquet(landing)
+    snaps = os.path.join(scratch, "snaps")
+    aggregates.daily_counts_with_watermark(ingest.ratings_stream(spark, landing, files_per_batch=1), snaps,
+                                           os.path.join(scratch, "ck"), "30 days")
+    got = {r.day: r.n_ratings for r in aggregates.latest_snapshot(spark, snaps, aggregates.DAILY_SCHEMA).collect()}
+    assert got == {"1970-04-11": 2, "1970-05-21": 1}
