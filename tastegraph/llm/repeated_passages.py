@@ -20,10 +20,10 @@ from tastegraph.llm.components import stored
 from tastegraph.llm.hashing import prefix_hash, range_hash, slices
 from tastegraph.llm.suffix_array import same_as_previous, suffix_array
 
-#: Bytes of the string whose hash a window goes by.
-ANCHOR = 16
-#: From so many occurrences on, windows go by a longer string, which few of them share.
-COMMON = 200
+#: Bytes of the string whose hash a window goes by; shorter ones recur by chance in a large corpus.
+ANCHOR = 32
+#: From so many occurrences on, about 1 MB of text, windows go by a longer string, which few of them share.
+COMMON = 5_000
 #: Bytes of text in one suffix array.
 BLOCK = 2 << 20
 _PLACE = np.uint64(0xFFFFFFFF)
@@ -64,14 +64,15 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _runs(length: int):
+    """Rows of hash, document and place: ``start * length + windows``, as a run has fewer windows than that."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = _bytes(batch.column(1))
             for a, b in slices(texts):
-                doc, start, windows, value = window_runs(*_joined(texts[a:b]), length, ANCHOR)
+                doc, start, windows, value = window_runs(*_joined(texts[a:b]), length, min(ANCHOR, length // 2 + 1))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(value.view(np.int64)), batch.column(0).take(pa.array(doc + a)),
-                     pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))], ["key", "doc_id", "start", "windows"])
+                     pa.array(start * length + windows)], ["key", "doc_id", "place"])
     return run
 
 
@@ -84,7 +85,8 @@ def _cut(length: int):
                 rows = []
                 part = part.filter(part.column(2).is_valid())
                 for doc_id, text, runs in zip(part.column(0).to_pylist(), _bytes(part.column(1)), part.column(2)):
-                    start, windows, key, common = (runs.values.field(i).to_numpy(zero_copy_only=False) for i in range(4))
+                    place, key, common = (runs.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+                    start, windows = np.divmod(place, length)
                     rows += [(k, doc_id, s, text[s: s + w + length - 1])
                              for s, w, k, c in zip(start.tolist(), windows.tolist(), key.tolist(), common.tolist()) if not c]
                     if common.any():
@@ -202,11 +204,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, carry: Sequence
     """
     rest = [F.struct(*carry).alias("row")] if carry else []
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *rest)
-    runs = source.select("doc_id", "text").where("doc_id is not null").mapInArrow(_runs(length), "key long, doc_id long, start int, windows int")
+    runs = source.select("doc_id", "text").where("doc_id is not null").mapInArrow(_runs(length), "key long, doc_id long, place long")
     repeated = stored(runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
                       .select("key", (F.col("n") >= COMMON).alias("common")))
     wanted = (runs.join(repeated, "key").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("start", "windows", "key", "common")).alias("runs")))
+              .agg(F.collect_list(F.struct("place", "key", "common")).alias("runs")))
     by_doc = source.repartition("doc_id")
     # Both joins are outer ones on all columns, so that they share one shuffle of the texts.
     parts = by_doc.join(wanted, "doc_id", "left").select("doc_id", "text", "runs", *(["row"] if carry else [])).mapInArrow(_cut(length), "key long, doc_id long, start int, part binary")
