@@ -2,7 +2,7 @@
 
 The table is kept merge-on-read, so a commit writes only its own batch:
 
-* ``deltas/v=N/batch_date=D``  the rows of arrival date D, one latest row per key;
+* ``deltas/v=N``  the batch's rows, one latest row per key and arrival date;
 * ``applied/v=N`` the arrival dates commit N applied; its presence is what
   makes commit N count, and it is written after the deltas;
 * ``base/v=N`` with ``base_done/v=N``  an optional compaction of everything
@@ -62,7 +62,7 @@ def merge_daily(spark: SparkSession, ratings: DataFrame, state: str, *, days_per
                 max_commits: int | None = None, compact_every: int = 16) -> DataFrame:
     """Apply the arrival days of ``ratings`` that weren't applied before; return the current table.
 
-    Every day is a batch with a record and a delta folder of its own.  One
+    Every day is a batch with a record of its own.  One
     commit writes ``days_per_commit`` of them, in date order, so a long
     backlog needs few passes over the input.  A later call with newer days
     applies just those.  A day is applied once: pass it when it is complete.
@@ -83,8 +83,8 @@ def merge_daily(spark: SparkSession, ratings: DataFrame, state: str, *, days_per
         chunk = spark.createDataFrame([(d,) for d in days[start:start + days_per_commit]], "batch_date date")
         version += 1
         batch = rows.join(F.broadcast(chunk), "batch_date", "left_semi")
-        latest_per_key(batch, ["batch_date"]).select(*RATINGS_COLUMNS, "batch_date").repartition("batch_date") \
-            .write.mode("overwrite").partitionBy("batch_date").parquet(f"{state}/deltas/v={version}")
+        latest_per_key(batch, ["batch_date"]).select(*RATINGS_COLUMNS, "batch_date") \
+            .write.mode("overwrite").parquet(f"{state}/deltas/v={version}")
         chunk.write.mode("overwrite").parquet(f"{state}/applied/v={version}")
         commits += 1
         if version % compact_every == 0:
