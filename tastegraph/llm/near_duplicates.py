@@ -88,17 +88,24 @@ def _sets(words: int):
     return run
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose full sets are similar enough.
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs(a, b, ...)`` with the set ``t`` of ``a`` and the set ``s`` of ``b``.
 
     Each pair brings the set of ``b`` along; that of ``a``, which may be the
     centre of many pairs, joins last, where large partitions can be split.
     """
     mine = sets.select(F.col("id").alias("b"), F.col("shingles").alias("s"))
     centre = sets.select(F.col("id").alias("a"), F.col("shingles").alias("t"))
+    return pairs.join(mine, "b").join(centre, "a")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs(a, b)`` with the sizes of both sets, of their difference, and whether they are similar enough."""
     shared = F.size(F.array_intersect("s", "t"))
-    return (pairs.join(mine, "b").join(centre, "a")
-            .where(100 * shared >= percent * (F.size("s") + F.size("t") - shared)).select("a", "b"))
+    return (_with_sets(pairs, sets)
+            .select("a", "b", F.size("t").alias("centre_size"), F.size("s").alias("size"), shared.alias("shared"))
+            .select("a", "b", "centre_size", "size", (F.col("size") + F.col("centre_size") - 2 * F.col("shared")).alias("apart"),
+                    (100 * F.col("shared") >= percent * (F.col("size") + F.col("centre_size") - F.col("shared"))).alias("linked")))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -114,8 +121,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Documents with equal sets count as one.  Within each index entry, every
     document is compared with the one that shares most entries with others;
     copies of one original all link to it.  Documents of one entry that are
-    still in different components are then paired, unless their sizes and the
-    shingles that only they have rule a link out.  No step collects an entry.
+    still in different components are then searched for links by what sets them
+    apart from that centre; see :func:`_open_pairs`.  No step collects an entry.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profiles = stored(source.mapInArrow(_profiles(words), "doc_id long, n_shingles long, d1 long, d2 long, keys array<long>"))
@@ -123,24 +130,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = stored(used.groupBy("d1", "d2").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n")))
     firsts = used.dropDuplicates(["doc_id"]).join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
 
-    entries = firsts.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"))
+    entries = firsts.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
     shared = stored(entries.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"))
     members = stored(entries.join(shared, "key"))
-    centrality = stored(members.groupBy("id").agg(F.sum("members").alias("weight"), F.first("size").alias("size")))
+    centrality = stored(members.groupBy("id").agg(F.sum("members").alias("weight")))
     sets = stored(source.join(centrality.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
                   .mapInArrow(_sets(words), "id long, shingles array<long>").dropDuplicates(["id"]))
-    similar = F.col("size") * 100 >= F.col("centre_size") * percent
-    similar &= F.col("centre_size") * 100 >= F.col("size") * percent
-    centres = stored(members.join(centrality.select("id", "weight"), "id").groupBy("key")
-                     .agg(F.max(F.struct("weight", -F.col("id"), "size")).alias("c"))
-                     .select("key", (-F.col("c.col2")).alias("a"), F.col("c.size").alias("centre_size")))
-    stars = stored(members.join(centres, "key").where(similar & (F.col("a") != F.col("id")))
-                   .select("a", F.col("id").alias("b")).distinct())
-    links = stored(_confirm(stars, sets, percent))
+    centres = stored(members.join(centrality, "id").groupBy("key")
+                     .agg(F.max(F.struct("weight", -F.col("id"))).alias("c")).select("key", (-F.col("c.col2")).alias("a")))
+    stars = members.join(centres, "key").where(F.col("a") != F.col("id")).select("a", F.col("id").alias("b")).distinct()
+    stars = stored(_compared(stars, sets, percent))
+    links = stars.where("linked").select("a", "b")
     found = stored(connected_components(links))
 
-    rest = stored(_open_pairs(members, found, sets, percent).join(stars, ["a", "b"], "left_anti"))
-    more = stored(_confirm(rest, sets, percent))
+    more = stored(_compared(_open_pairs(stars, found, sets, percent), sets, percent).where("linked").select("a", "b"))
     if not more.isEmpty():
         found = stored(connected_components(links.unionByName(more)))
 
@@ -155,30 +158,33 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def _open_pairs(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` that share an index entry but no component, and may still be similar.
+def _open_pairs(stars: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` compared with one centre, in different components, that may still be similar.
 
-    A shingle that no other document of an open entry has lies outside every
-    intersection.  So with ``own`` such shingles each, two sets of the sizes
-    ``s`` and ``t`` share at most ``min(s - own_s, t - own_t)`` of at least
-    ``max(s + own_t, t + own_s)``.
+    Sets of the sizes ``s`` and ``t`` are similar if at most ``q * (s + t)``
+    shingles are in only one of them, with ``q = (100 - percent) / (100 + percent)``.
+    If ``x`` and ``y`` differ from their centre by ``dx`` and ``dy`` shingles, of
+    which they share ``o``, they differ from each other by ``dx + dy - 2 * o``.
+    At least one of them is not similar to the centre, so a link needs a shared
+    difference, and mostly many.  Differences are listed in one order, added
+    shingles before missing ones, as few documents add the same.  The first
+    one shared must then come early enough in both lists to leave room for
+    ``o``.  No link is lost by this.
     """
-    placed = members.join(found, "id", "left").select(
-        "key", "id", "size", F.coalesce("component_id", "id").alias("component_id"))
+    far, near = 100 + percent, 100 - percent
+    placed = stars.join(found.withColumnRenamed("id", "b"), "b", "left").withColumn("component_id", F.coalesce("component_id", "b"))
     placed = stored(placed)
-    opened = stored(placed.groupBy("key").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi"))
-                    .where("lo < hi").select("key"))
-    open_members = stored(placed.join(opened, "key"))
-    ids = stored(open_members.select("id").distinct())
-    own = stored(sets.join(ids, "id", "left_semi").select("id", F.explode("shingles").alias("s"))
-                 .groupBy("s").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
-                 .groupBy("id").agg(F.count("*").alias("own")))
-    rows = stored(open_members.join(own, "id", "left").select(
-        "key", "id", "component_id", "size", F.coalesce("own", F.lit(0)).alias("own")))
-    a, b = rows.alias("a"), rows.alias("b")
-    most = F.least(F.col("a.size") - F.col("a.own"), F.col("b.size") - F.col("b.own"))
-    least = F.greatest(F.col("a.size") + F.col("b.own"), F.col("b.size") + F.col("a.own"))
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id"))
-                   & (F.col("a.component_id") != F.col("b.component_id")) & (100 * most >= percent * least))
-    both = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
-    return both
+    opened = placed.groupBy("a").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi")).where("lo < hi").select("a")
+    # Twice the fewest shared differences that a link needs, whatever the partner.
+    least = F.when(F.col("linked"), far * F.col("apart") + near * (F.col("centre_size") - F.col("size"))).otherwise(
+        far * F.col("apart") - near * (F.col("centre_size") + F.col("size"))) / far
+    listed = F.concat(F.array_sort(F.array_except("s", "t")), F.array_sort(F.array_except("t", "s")))
+    first = F.slice(listed, 1, (F.col("apart") + 1 - F.greatest(F.lit(1), F.ceil(least / 2))).cast("int"))
+    rows = stored(_with_sets(placed.join(opened, "a"), sets).select(
+        F.col("a").alias("centre"), F.col("b").alias("id"), "component_id", "size", "apart", F.posexplode(first).alias("place", "shingle")))
+    x, y = rows.alias("x"), rows.alias("y")
+    room = F.least(F.col("x.apart") - F.col("x.place"), F.col("y.apart") - F.col("y.place"))
+    similar = far * (F.col("x.apart") + F.col("y.apart") - 2 * room) <= near * (F.col("x.size") + F.col("y.size"))
+    pairs = x.join(y, (F.col("x.centre") == F.col("y.centre")) & (F.col("x.shingle") == F.col("y.shingle"))
+                   & (F.col("x.id") < F.col("y.id")) & (F.col("x.component_id") != F.col("y.component_id")) & similar)
+    return stored(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
