@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +60,20 @@ def _bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the second column, as whole texts are most of what is shuffled."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            yield part.set_column(1, "text", pa.array(map(pack, _bytes(part.column(1))), pa.binary()))
+
+
+def _unpacked(column: pa.Array) -> list[bytes]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [unpack(x) for x in column.to_pylist()]
+
+
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), dtype=np.uint8), np.array([len(t) for t in texts], dtype=np.int64)
 
@@ -84,7 +99,7 @@ def _cut(length: int):
                 part = batch.slice(at, 64)
                 rows = []
                 part = part.filter(part.column(2).is_valid())
-                for doc_id, text, runs in zip(part.column(0).to_pylist(), _bytes(part.column(1)), part.column(2)):
+                for doc_id, text, runs in zip(part.column(0).to_pylist(), _unpacked(part.column(1)), part.column(2)):
                     place, key, common = (runs.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
                     start, windows = np.divmod(place, length)
                     rows += [(k, doc_id, s, text[s: s + w + length - 1])
@@ -171,7 +186,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
-            texts, kept, removed, spans = _bytes(part.column(1)), [], [], []
+            texts, kept, removed, spans = _unpacked(part.column(1)), [], [], []
             for text, cuts in zip(texts, part.column(2).to_pylist()):
                 pieces, end, n = [], 0, 0
                 for a, b in sorted((c["a"], c["b"]) for c in cuts or []):
@@ -209,13 +224,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, carry: Sequence
                       .select("key", (F.col("n") >= COMMON).alias("common")))
     wanted = (runs.join(repeated, "key").groupBy("doc_id")
               .agg(F.collect_list(F.struct("place", "key", "common")).alias("runs")))
-    by_doc = source.repartition("doc_id")
+    carried = f", row {source.schema['row'].dataType.simpleString()}" if carry else ""
+    by_doc = source.mapInArrow(_packed, f"doc_id long, text binary{carried}").repartition("doc_id")
     # Both joins are outer ones on all columns, so that they share one shuffle of the texts.
-    parts = by_doc.join(wanted, "doc_id", "left").select("doc_id", "text", "runs", *(["row"] if carry else [])).mapInArrow(_cut(length), "key long, doc_id long, start int, part binary")
+    parts = (by_doc.join(wanted, "doc_id", "left").select("doc_id", "text", "runs", *(["row"] if carry else []))
+             .mapInArrow(_cut(length), "key long, doc_id long, start int, part binary"))
     cuts = (parts.repartition("key").sortWithinPartitions("key", "doc_id", "start")
             .mapInArrow(_search(length), "doc_id long, a int, b int")
             .groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("cuts")))
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    if carry:
-        schema += f", row {source.schema['row'].dataType.simpleString()}"
-    return by_doc.join(cuts, "doc_id", "left").select("doc_id", "text", "cuts", *(["row"] if carry else [])).mapInArrow(_remove, schema)
+    return (by_doc.join(cuts, "doc_id", "left").select("doc_id", "text", "cuts", *(["row"] if carry else []))
+            .mapInArrow(_remove, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary{carried}"))
