@@ -25,6 +25,8 @@ from tastegraph.llm.suffix_array import same_as_previous, suffix_array
 ANCHOR = 32
 #: From so many occurrences on, about 1 MB of text, windows go by a longer string, which few of them share.
 COMMON = 5_000
+#: Parts that a task remembers to have sent; when it forgets them, it only sends some again.
+SEEN = 200_000
 #: Bytes of text in one suffix array.
 BLOCK = 2 << 20
 _PLACE = np.uint64(0xFFFFFFFF)
@@ -91,9 +93,28 @@ def _runs(length: int):
     return run
 
 
+def _send_once(rows: list[tuple], seen: dict[bytes, tuple[int, int]]) -> list[tuple]:
+    """Parts of one document to search; those that this task has sent from an earlier place become ranges to remove."""
+    out, ranges = [], []
+    for key, doc_id, start, part in sorted(rows, key=lambda row: row[2]):
+        if seen.get(part, (doc_id, start)) < (doc_id, start):
+            if ranges and ranges[-1][0] <= start <= ranges[-1][1]:
+                ranges[-1][1] = max(ranges[-1][1], start + len(part))
+            else:
+                ranges.append([start, start + len(part)])
+        else:
+            if len(seen) >= SEEN:
+                seen.clear()
+            seen[part] = doc_id, start
+            out.append((key, doc_id, start, None, part))
+    # A range belongs to no hash; its document spreads such rows evenly.
+    return out + [(doc_id, doc_id, a, b, None) for a, b in ranges]
+
+
 def _cut(length: int):
     """Texts of the runs listed with each document; those with a common hash go by a longer string."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {}
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
@@ -102,7 +123,7 @@ def _cut(length: int):
                 for doc_id, text, runs in zip(part.column(0).to_pylist(), _unpacked(part.column(1)), part.column(2)):
                     place, key, common = (runs.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
                     start, windows = np.divmod(place, length)
-                    rows += [(k, doc_id, s, text[s: s + w + length - 1])
+                    found = [(k, doc_id, s, text[s: s + w + length - 1])
                              for s, w, k, c in zip(start.tolist(), windows.tolist(), key.tolist(), common.tolist()) if not c]
                     if common.any():
                         marked = np.zeros(len(text) + 2, dtype=np.int32)
@@ -112,12 +133,13 @@ def _cut(length: int):
                         edge = np.flatnonzero(np.diff(marked, prepend=False, append=False))
                         stretches = [(a, text[a: b + length - 1]) for a, b in zip(edge[0::2].tolist(), edge[1::2].tolist())]
                         doc, begin, count, value = window_runs(*_joined([t for _, t in stretches]), length, length - 15)
-                        rows += [(k, doc_id, stretches[d][0] + s, stretches[d][1][s: s + w + length - 1])
-                                 for d, s, w, k in zip(doc.tolist(), begin.tolist(), count.tolist(), value.view(np.int64).tolist())]
+                        found += [(k, doc_id, stretches[d][0] + s, stretches[d][1][s: s + w + length - 1])
+                                  for d, s, w, k in zip(doc.tolist(), begin.tolist(), count.tolist(), value.view(np.int64).tolist())]
+                    rows += _send_once(found, seen)
                 if rows:
-                    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+                    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                                     ["key", "doc_id", "start", "part"])
+                                                     ["key", "doc_id", "start", "stop", "part"])
     return run
 
 
@@ -154,7 +176,10 @@ def _search(length: int):
         groups, size, key, group, before = [], 0, None, {}, None
         for batch in batches:
             out = []
-            for k, doc_id, start, part in zip(*(c.to_pylist() for c in batch.columns)):
+            for k, doc_id, start, stop, part in zip(*(c.to_pylist() for c in batch.columns)):
+                if part is None:
+                    out.append((doc_id, start, stop))
+                    continue
                 if k != key:
                     if len(group) > 1:
                         groups.append(group)
@@ -228,7 +253,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, carry: Sequence
     by_doc = source.mapInArrow(_packed, f"doc_id long, text binary{carried}").repartition("doc_id")
     # Both joins are outer ones on all columns, so that they share one shuffle of the texts.
     parts = (by_doc.join(wanted, "doc_id", "left").select("doc_id", "text", "runs", *(["row"] if carry else []))
-             .mapInArrow(_cut(length), "key long, doc_id long, start int, part binary"))
+             .mapInArrow(_cut(length), "key long, doc_id long, start int, stop int, part binary"))
     cuts = (parts.repartition("key").sortWithinPartitions("key", "doc_id", "start")
             .mapInArrow(_search(length), "doc_id long, a int, b int")
             .groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("cuts")))
