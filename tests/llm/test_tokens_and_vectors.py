@@ -58,6 +58,21 @@ def test_chat_windows_read_back_and_mask_repeats(spark):
         assert got[conv].loss_text == "".join(t for role, t in mine if role == "assistant")
 
 
+def test_chat_windows_keep_an_answer_with_its_question(spark):
+    # Made-up turns, by their tokens: a long question, one after a long gap, and one that leaves little room.
+    sizes = {1: [1400, 100, 50, 900, 30], 2: [20, 5000, 40, 60, 30], 3: [100, 900, 300, 1700, 200, 700, 1500, 1500], 4: [1900, 100, 600, 1000]}
+    rows = [(c, i, ("user", "assistant")[i % 2], f"{i}:" + "x" * (4 * (n - 4) - 2)) for c, s in sizes.items() for i, n in enumerate(s)]
+    rows += [(c + 10, i + 1, role, text) for c, i, role, text in rows] + [(c + 10, 0, "system", "s" * 24) for c in sizes]
+    windows = chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    for w in windows:
+        fixed, own = (10, sizes[w.conv_id - 10]) if w.conv_id > 10 else (0, sizes[w.conv_id])
+        seen = [int(part.split("|>")[1].split(":")[0]) for part in w.text.split("<|end|>")[:-1] if not part.startswith("<|system")]
+        first = max(w.window - 1 - (fixed > 0), 0)
+        assert w.text.startswith("<|system|>") == (fixed > 0) and seen == list(range(seen[0], seen[-1] + 1)) and first in seen
+        assert first == 0 or first - 1 in seen or fixed + own[first - 1] + own[first] > 2048
+        assert fixed + sum(own[i] for i in seen) <= 2048 or len(seen) == 1
+
+
 def test_vector_search_equals_all_products(spark):
     rnd = np.random.default_rng(3)
     data = rnd.normal(size=(500, 8)).round(1)
