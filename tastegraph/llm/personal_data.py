@@ -16,10 +16,14 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Long words with a digit: what a key, an account or a token may look like.
-CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,64}[0-9])[A-Za-z0-9_-]{12,}+"
-#: Candidates that are taken for identifiers to begin with, besides those that hold a match of a fixed format.
+#: Words with a digit: what a key, an account or a passport number may look like.
+CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,64}[0-9])[A-Za-z0-9_-]++"
+#: Candidates that are taken for identifiers to begin with, besides matches of the fixed formats and words that hold one.
 SEED = r"^[0-9a-f]{32,64}$"
+#: From this length on, a candidate counts even if no word stands before it.
+LONG = 12
+#: Arrays are worked through in slices of this size, as long ones would be copied for every element.
+SLICE = 256
 KINDS = [*PATTERNS, "id"]
 
 
@@ -59,8 +63,13 @@ def _with_spans(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
             span = F.struct(start.alias("start"), end.alias("end"), found.alias("found"))
             return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
         empty = F.array().cast("array<struct<start:int,end:int,found:string>>")
-        zero = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-        placed = F.aggregate(F.sequence(F.lit(0), F.size(kind) - 1), zero, step, lambda s: s["spans"])
+        zero = lambda at: F.struct(at.alias("at"), empty.alias("spans"))
+
+        def part(state: Column, first: Column) -> Column:
+            mine = F.sequence(first, F.least(first + SLICE, F.size(kind)) - 1)
+            return F.get(F.transform(F.array(F.aggregate(mine, zero(state["at"]), step)), lambda new: F.struct(
+                new["at"].alias("at"), F.concat(state["spans"], new["spans"]).alias("spans"))), F.lit(0))
+        placed = F.aggregate(F.sequence(F.lit(0), F.size(kind) - 1, F.lit(SLICE)), zero(F.lit(0)), part, lambda s: s["spans"])
         return F.when(F.size(kind) > 0, placed).otherwise(empty)
     return docs.withColumns({k: place(k) for k in kinds}).drop(*[f"{k}_gaps" for k in kinds])
 
@@ -90,10 +99,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data in every whole text.
 
     The fixed formats are e-mail and IP addresses, card numbers and phone
-    numbers.  Other long words with digits are candidates.  Those that contain
-    a fixed format or look like a key are seeds; the words before seeds become
-    patterns, and patterns that prove reliable over the corpus mark what stands
-    behind them as kind ``id``, also where it looks like none of the seeds.
+    numbers.  Other words with digits are candidates.  Matches of the fixed
+    formats, and candidates that contain one or look like a key, are seeds; the
+    words before seeds become patterns, and patterns that prove reliable over
+    the corpus mark the candidates behind them as kind ``id``, however short
+    and also where they look like none of the seeds.
 
     Returns ``doc_id`` and ``spans``, an array of ``kind``, ``start`` and
     ``end`` in characters, ordered by kind (as in ``KINDS``) and start.  Spans
@@ -103,17 +113,32 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = _with_spans(source, PATTERNS | {"id": CANDIDATE})
-    base = F.concat(*[F.transform(_kept(k), _named(n)) for n, k in enumerate(PATTERNS)])
+    found = found.withColumn("fixed", F.concat(*[F.transform(_kept(k), _named(n)) for n, k in enumerate(PATTERNS)]))
     before = lambda s: F.substring(F.col("text"), F.greatest(s["start"] - 40, F.lit(0)) + 1, F.least(s["start"], F.lit(40)))
     context = lambda s: F.regexp_replace(F.lower(F.regexp_extract(before(s), r"(?:\S+\s+){0,2}\S*$", 0)), "[0-9]+", "0")
-    scanned = stored(found.select("doc_id", base.alias("base"), F.transform("id", lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["found"].alias("instance"), context(s).alias("pattern"))).alias("id")))
-
-    held = lambda s: F.exists("base", lambda b: (b["start"] >= s["start"]) & (b["end"] <= s["end"]) & (b["end"] - b["start"] < s["end"] - s["start"]))
-    seeded = F.transform("id", lambda s: s.withField("seed", (s["instance"].rlike(SEED) | held(s)).cast("int")))
-    candidates = scanned.where("size(id) > 0 and doc_id is not null").select("doc_id", F.inline(seeded))
+    # Patterns and instances are only compared, so hashes of them do.
+    entry = lambda s, seed, word: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), F.xxhash64(s["found"]).alias("instance"), seed.cast("int").alias("seed"),
+        F.lit(word).alias("word"), context(s).alias("pattern"), (s["end"] - s["start"] >= LONG).alias("long"))
+    around = lambda s, b: (b["start"] <= s["start"]) & (b["end"] >= s["end"])
+    held = lambda s, near: s["found"].rlike(SEED) | F.exists(near, lambda b: around(b, s))
+    # Each slice of the words is compared with the fixed formats that stand among them.
+    slices = F.transform(F.sequence(F.lit(0), F.size("id") - 1, F.lit(SLICE)), lambda i: F.slice("id", i + 1, F.lit(SLICE)))
+    slices = F.transform(slices, lambda w: F.struct(w.alias("words"), F.filter("fixed", lambda b: (
+        b["end"] > F.get(w, F.lit(0))["start"]) & (b["start"] < F.element_at(w, -1)["end"])).alias("near")))
+    words = F.flatten(F.transform(slices, lambda p: F.transform(
+        F.filter(p["words"], lambda s: ~F.exists(p["near"], lambda b: around(s, b))), lambda s: entry(s, held(s, p["near"]), True))))
+    seeds = F.transform("fixed", lambda s: entry(s, F.lit(1), False))
+    entries = F.when(F.size("id") > 0, F.concat(words, seeds)).otherwise(seeds)
+    # Without a word before it, nothing tells what a short word is.
+    entries = F.transform(F.filter(entries, lambda e: e["pattern"].rlike(r"\p{L}") | (e["word"] & e["long"])), lambda e: F.struct(
+        e["start"], e["end"], e["instance"], e["seed"], e["word"], F.xxhash64(e["pattern"]).alias("pattern")))
+    base = F.transform("fixed", lambda s: F.struct(s["n"], s["start"], s["end"]))
+    scanned = stored(found.select("doc_id", base.alias("base"), entries.alias("id")))
+
+    candidates = scanned.where("size(id) > 0 and doc_id is not null").select("doc_id", F.inline("id"))
     trusted = confident_patterns(candidates)
-    more = (candidates.join(trusted, "pattern").groupBy("doc_id")
+    more = (candidates.where("word").join(trusted, "pattern").groupBy("doc_id")
             .agg(F.array_sort(F.collect_set(F.struct(F.lit(len(PATTERNS)).alias("n"), "start", "end"))).alias("more")))
     every = F.concat("base", F.coalesce("more", F.array().cast("array<struct<n:int,start:int,end:int>>")))
     names = F.array(*map(F.lit, KINDS))
@@ -126,7 +151,7 @@ def _kept(kind: str) -> Column:
 
 
 def _named(number: int):
-    return lambda s: F.struct(F.lit(number).alias("n"), s["start"].alias("start"), s["end"].alias("end"))
+    return lambda s: F.struct(F.lit(number).alias("n"), s["start"].alias("start"), s["end"].alias("end"), s["found"].alias("found"))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:

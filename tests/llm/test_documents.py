@@ -89,6 +89,23 @@ def test_personal_data_and_discovered_identifiers(spark):
     assert masked[51] == "mail é [EMAIL], [PHONE] or [IP]" and masked[50] == 'pass is pass = "[ID]"' and masked[53] is None
 
 
+def test_short_identifiers_are_found_by_words_that_stand_before_fixed_formats(spark):
+    # All made up: people and their numbers.
+    said = {"reach them under": "+49 151 1234{:03}", "their login is": "user{}@mail.example", "seen at host": "10.1.2.{}"}
+    rows = [(100 * n + i, f"{words} {value.format(i)} today") for n, (words, value) in enumerate(said.items()) for i in range(20)]
+    rows += [(900, "reach them under 123-45-6789 today"), (901, "their login is C01X7 today"), (902, "seen at host n7 today"),
+             (903, "they were 12 people in 1999 and 123-45-6789 birds")]
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in find_personal_data(frame(spark, rows)).collect()}
+    assert got[900] == [("id", 17, 28)] and got[901] == [("id", 15, 20)] and got[902] == [("id", 13, 15)] and got[903] == []
+    assert [s[0] for s in got[5]] == ["phone"] and [s[0] for s in got[105]] == ["email"] and [s[0] for s in got[205]] == ["ip"]
+
+
+def test_many_spans_in_one_text_keep_their_places(spark):
+    text = " ".join(f"a{i}@b.example or {i}" for i in range(700))
+    spans = find_personal_data(frame(spark, [(1, text)])).first().spans
+    assert [text[s.start:s.end] for s in spans if s.kind == "email"] == [f"a{i}@b.example" for i in range(700)]
+
+
 def test_classifiers_learn_and_score_odd_rows(spark):
     good = [(i, f"a calm story about river number {'n' * (i % 7 + 1)} and its quiet people, told once more") for i in range(60)]
     bad = [(100 + i, "### $$$ ||| " * (i % 9 + 3)) for i in range(60)]
