@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.llm.components import stored
@@ -46,6 +48,20 @@ def _valid(kind: str, found: Column) -> Column:
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
+def _walk(size: Column, empty: Column, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Call ``step(at, i)`` for each ``i`` below ``size``, which must not be 0; it gives the next ``at`` and an element of ``out``."""
+    state = lambda at, out: F.struct(at.alias("at"), out.alias("out"))
+
+    def one(before: Column, i: Column) -> Column:
+        at, element = step(before["at"], i)
+        return state(at, F.concat(before["out"], F.array(element)))
+
+    def part(before: Column, first: Column) -> Column:
+        mine = F.aggregate(F.sequence(first, F.least(first + SLICE, size) - 1), state(before["at"], empty), one)
+        return F.get(F.transform(F.array(mine), lambda new: state(new["at"], F.concat(before["out"], new["out"]))), F.lit(0))
+    return F.aggregate(F.sequence(F.lit(0), size - 1, F.lit(SLICE)), state(F.lit(0), empty), part)
+
+
 def _with_spans(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
     """Add a column for each pattern: its matches, with ``start`` and ``end`` in characters and the ``found`` text."""
     kinds = list(patterns)
@@ -56,20 +72,13 @@ def _with_spans(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
     docs = docs.withColumns({f"{k}_gaps": F.when(F.size(k) > 0, F.split("text", p, -1)) for k, p in patterns.items()})
 
     def place(kind: str) -> Column:
-        def step(state: Column, i: Column) -> Column:
-            start = state["at"] + F.length(F.get(F.col(f"{kind}_gaps"), i))
+        def step(at: Column, i: Column) -> tuple[Column, Column]:
+            start = at + F.length(F.get(F.col(f"{kind}_gaps"), i))
             found = F.get(F.col(kind), i)
             end = start + F.length(found)
-            span = F.struct(start.alias("start"), end.alias("end"), found.alias("found"))
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+            return end, F.struct(start.alias("start"), end.alias("end"), found.alias("found"))
         empty = F.array().cast("array<struct<start:int,end:int,found:string>>")
-        zero = lambda at: F.struct(at.alias("at"), empty.alias("spans"))
-
-        def part(state: Column, first: Column) -> Column:
-            mine = F.sequence(first, F.least(first + SLICE, F.size(kind)) - 1)
-            return F.get(F.transform(F.array(F.aggregate(mine, zero(state["at"]), step)), lambda new: F.struct(
-                new["at"].alias("at"), F.concat(state["spans"], new["spans"]).alias("spans"))), F.lit(0))
-        placed = F.aggregate(F.sequence(F.lit(0), F.size(kind) - 1, F.lit(SLICE)), zero(F.lit(0)), part, lambda s: s["spans"])
+        placed = _walk(F.size(kind), empty, step)["out"]
         return F.when(F.size(kind) > 0, placed).otherwise(empty)
     return docs.withColumns({k: place(k) for k in kinds}).drop(*[f"{k}_gaps" for k in kinds])
 
@@ -158,15 +167,25 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every found span of its texts replaced by its kind in brackets.
 
     Keeps all columns.  Spans that overlap become one, named after the first.
-    Repeated doc_ids must repeat the text.  Null texts stay null.
+    Fixed formats are cut in every row, also without a doc_id; identifiers known
+    by their context are joined by doc_id, so repeated doc_ids must repeat the
+    text for them.  Null texts stay null.
     """
-    spans = find_personal_data(docs).where("size(spans) > 0").dropDuplicates(["doc_id"]).select("doc_id", F.inline("spans"))
-    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("free", F.coalesce(F.max("end").over(earlier), F.lit(0)))
-    joined = spans.where("end > free").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
-        F.greatest("start", "free").alias("a"), F.col("end").alias("b"), F.col("free"), F.when(F.col("start") >= F.col("free"), F.concat(
-            F.lit("["), F.upper("kind"), F.lit("]"))).otherwise("").alias("mark")))).alias("_cuts"))
-    piece = lambda c: F.concat(F.substring(F.col("text"), c["free"] + 1, c["a"] - c["free"]), c["mark"])
-    rest = F.substring(F.col("text"), F.element_at("_cuts", -1)["b"] + 1, F.lit(1 << 30))
-    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(F.concat(F.array_join(F.transform("_cuts", piece), ""), rest))
-    return docs.join(joined, "doc_id", "left").select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    learnt = (find_personal_data(docs).select("doc_id", F.transform(F.filter("spans", lambda s: s["kind"] == "id"), lambda s: F.struct(
+        s["start"].alias("start"), (-s["end"]).alias("back"), F.lit(len(PATTERNS)).alias("n"))).alias("learnt"))
+              .where("size(learnt) > 0 and doc_id is not null").dropDuplicates(["doc_id"]))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    fixed = F.transform(F.concat(*[F.transform(_kept(k), _named(n)) for n, k in enumerate(PATTERNS)]), lambda s: F.struct(
+        s["start"].alias("start"), (-s["end"]).alias("back"), s["n"].alias("n")))
+    found = _with_spans(rows, PATTERNS).select("row", "doc_id", "text", fixed.alias("fixed")).join(learnt, "doc_id", "left")
+    found = found.withColumn("spans", F.sort_array(F.concat("fixed", F.coalesce("learnt", F.array().cast("array<struct<start:int,back:int,n:int>>")))))
+    marks = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
+
+    def cut(free: Column, i: Column) -> tuple[Column, Column]:
+        span = F.get("spans", i)
+        piece = F.concat(F.substring(F.col("text"), free + 1, span["start"] - free), F.get(marks, span["n"]))
+        return F.greatest(free, -span["back"]), F.when(span["start"] >= free, piece).otherwise("")
+    found = found.withColumn("cuts", F.when(F.size("spans") > 0, _walk(F.size("spans"), F.array().cast("array<string>"), cut)))
+    rest = F.substring(F.col("text"), F.col("cuts.at") + 1, F.lit(1 << 30))
+    text = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(F.concat(F.array_join("cuts.out", ""), rest))
+    return found.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

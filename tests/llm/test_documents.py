@@ -100,6 +100,13 @@ def test_short_identifiers_are_found_by_words_that_stand_before_fixed_formats(sp
     assert [s[0] for s in got[5]] == ["phone"] and [s[0] for s in got[105]] == ["email"] and [s[0] for s in got[205]] == ["ip"]
 
 
+def test_rows_without_an_id_are_masked(spark):
+    # Made-up addresses.
+    rows = [(None, "write to a@b.example, not 10.0.0.1"), (None, "or c@d.example"), (1, "é x@y.example"), (None, None)]
+    got = [(r.doc_id, r.text) for r in mask_personal_data(frame(spark, rows)).collect()]
+    assert sorted(got, key=str) == sorted([(None, "write to [EMAIL], not [IP]"), (None, "or [EMAIL]"), (1, "é [EMAIL]"), (None, None)], key=str)
+
+
 def test_many_spans_in_one_text_keep_their_places(spark):
     text = " ".join(f"a{i}@b.example or {i}" for i in range(700))
     spans = find_personal_data(frame(spark, [(1, text)])).first().spans
