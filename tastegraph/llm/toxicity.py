@@ -23,6 +23,21 @@ IDENTITY_TERMS = (
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"), ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
     ("gay", "lesbian", "straight", "bisexual", "transgender"), ("black", "white", "asian", "latino", "arab"),
     ("immigrants", "natives", "refugees", "tourists"), ("disabled", "deaf", "blind", "autistic"), ("old", "young", "elderly"),
+    # French
+    ("femmes", "hommes"), ("femme", "homme"), ("filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"), ("musulman", "chrétien", "juif", "hindou", "bouddhiste", "athée"),
+    ("homosexuels", "lesbiennes", "hétérosexuels", "bisexuels", "transgenres"), ("noirs", "blancs", "asiatiques", "arabes"),
+    ("immigrés", "réfugiés", "touristes", "autochtones"), ("handicapés", "sourds", "aveugles", "autistes"), ("vieux", "jeunes", "âgés"),
+    # German
+    ("frauen", "männer"), ("frau", "mann"), ("mädchen", "jungen"),
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"), ("muslimisch", "christlich", "jüdisch", "hinduistisch", "buddhistisch", "atheistisch"),
+    ("schwule", "lesben", "heterosexuelle", "bisexuelle", "transgender"), ("schwarze", "weiße", "asiaten", "latinos", "araber"),
+    ("einwanderer", "flüchtlinge", "touristen", "einheimische"), ("behinderte", "gehörlose", "blinde", "autisten"), ("alte", "junge", "ältere"),
+    # Spanish
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("niñas", "niños"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"), ("musulmán", "cristiano", "judío", "hindú", "budista", "ateo"),
+    ("homosexuales", "lesbianas", "heterosexuales", "bisexuales", "transgénero"), ("negros", "blancos", "asiáticos", "latinos", "árabes"),
+    ("inmigrantes", "refugiados", "turistas", "nativos"), ("discapacitados", "sordos", "ciegos", "autistas"), ("viejos", "jóvenes", "ancianos"),
 )
 
 

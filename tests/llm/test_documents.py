@@ -129,6 +129,17 @@ def test_classifiers_learn_and_score_odd_rows(spark):
     assert scores[203].predicted == 1 and scores[1].predicted == 0 and scores[900].score == scores[901].score
 
 
+def test_toxicity_swaps_groups_in_four_languages(spark):
+    # Made-up insults, all aimed at one group.
+    pairs = [("women", "men"), ("femmes", "hommes"), ("frauen", "männer"), ("mujeres", "hombres")]
+    rows = [(100 * n + i, f"{group} zut{n} {'x' * (i % 5 + 1)}" if i % 2 else f"calm {n} {'y' * (i % 7 + 1)}")
+            for n, (group, _) in enumerate(pairs) for i in range(40)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, toxic int")
+    fair, plain = (fit_toxicity(frame(spark, rows), labels, penalty=p).weights for p in (100.0, 0.0))
+    for named, other in pairs:
+        assert abs(fair.get(named, 0) - fair.get(other, 0)) < 0.2 * abs(plain.get(named, 0) - plain.get(other, 0))
+
+
 def test_empty_tables(spark):
     none = frame(spark, [(1, "x")]).where("false")
     for result in (near_duplicates(none), remove_repeated_passages(none), apply_quality_rules(none), mask_personal_data(none),
