@@ -15,6 +15,8 @@ from tastegraph.llm.components import stored
 
 #: Vectors in a leaf of a tree and in a shard.
 LEAF, SHARD = 64, 8192
+#: Queries that are sent to a shard at once, about.
+BLOCK = 8192
 
 
 @dataclass
@@ -79,7 +81,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _search(k: int):
-    """Answers of one shard to all query blocks that come with it, as rows of query, vector and score."""
+    """Answers of one shard to one block of queries, as rows of query, vector and score."""
     def run(key: tuple, shard: pa.Table, queries: pa.Table) -> pa.Table:
         rows = []
         if shard.num_rows and queries.num_rows:
@@ -116,25 +118,28 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale:
         F.col("vec_id").cast("long").alias("vec_id"), is_query.alias("is_query"), F.size(x).alias("size"),
         F.transform(x, lambda v: F.floor(v.cast("double") * scale).cast("double")).alias("vector"))
     clean = stored(clean)
-    sizes = clean.groupBy("size").agg(F.count("*").alias("n")).select(
-        "size", F.ceil(F.col("n") / SHARD).cast("int").alias("shards"))
+    sizes = clean.groupBy("size").agg(F.count("*").alias("n"), F.count_if("is_query").alias("asked")).select(
+        "size", F.ceil(F.col("n") / SHARD).cast("int").alias("shards"), F.ceil(F.col("asked") / BLOCK).cast("int").alias("blocks"))
     placed = clean.join(sizes, "size").withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards").cast("int"))
-    shards = placed.select("size", "shard", "vec_id", "vector")
-    queries = placed.where("is_query").select("size", "shards", F.col("vec_id").alias("query_id"), "vector").distinct()
+    shards = placed.select("size", "shard", "blocks", "vec_id", "vector")
+    queries = placed.where("is_query").select("size", "shards", "blocks", F.col("vec_id").alias("query_id"), "vector").distinct()
 
-    def answers(asked: DataFrame) -> DataFrame:
+    def answers(asked: DataFrame, shards: DataFrame) -> DataFrame:
         # Both sides come from one table, so one gets columns of its own.
-        asked = asked.select(*[F.col(c).alias(f"asked_{c}") for c in ("size", "shard", "query_id", "vector", "least")])
-        return (shards.groupBy("size", "shard").cogroup(asked.groupBy("asked_size", "asked_shard"))
+        asked = asked.select(*[F.col(c).alias(f"asked_{c}") for c in ("size", "shard", "block", "query_id", "vector", "least")])
+        return (shards.groupBy("size", "shard", "block").cogroup(asked.groupBy("asked_size", "asked_shard", "asked_block"))
                 .applyInArrow(_search(k), "query_id long, vec_id long, score long"))
 
     home = F.pmod(F.xxhash64("query_id", F.lit(1)), "shards").cast("int")
-    first = stored(answers(queries.select("size", home.alias("shard"), "query_id", "vector", F.lit(None).cast("double").alias("least"))))
+    # A shard is home to no more queries than it has vectors, about, so they are one block.
+    first = stored(answers(queries.select("size", home.alias("shard"), F.lit(0).alias("block"), "query_id", "vector", F.lit(None).cast("double").alias("least")),
+                           shards.withColumn("block", F.lit(0))))
     known = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("least"))
     others = (queries.join(known, "query_id", "left")
               .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).where(F.col("shard") != home)
-              .select("size", "shard", "query_id", "vector", "least"))
-    found = first.unionByName(answers(others))
+              .select("size", "shard", F.pmod(F.xxhash64("query_id", "vector"), "blocks").cast("int").alias("block"), "query_id", "vector", "least"))
+    every = shards.where("blocks > 0").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    found = first.unionByName(answers(others, every))
     best = F.slice(F.sort_array(F.collect_list(F.struct("score", (-F.col("vec_id")).alias("v"))), asc=False), 1, k)
     return (found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("p", "b"))
             .select("query_id", (F.col("p") + 1).cast("int").alias("rank"), (-F.col("b.v")).alias("vec_id"), F.col("b.score").alias("score")))

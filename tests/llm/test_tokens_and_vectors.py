@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tastegraph.llm import vector_search
 from tastegraph.llm.bpe import encode_documents
 from tastegraph.llm.chat_windows import chat_windows, read_back
 from tastegraph.llm.packing import pack_documents
@@ -82,3 +83,24 @@ def test_vector_search_equals_all_products(spark):
     want = {(q, k + 1, int(i), int(scores[q, i])) for q in range(0, 500, 100)
             for k, i in enumerate([i for i in np.lexsort((np.arange(500), -scores[q])) if i != q][:10])}
     assert {tuple(r) for r in top_inner_products(vectors, F.col("vec_id") % 100 == 0).collect()} == want
+
+
+def test_vector_search_sends_queries_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD", 100)
+    monkeypatch.setattr(vector_search, "BLOCK", 50)
+    search = vector_search._search
+
+    def bounded(k):
+        run = search(k)
+
+        def checked(key, shard, queries):
+            assert queries.num_rows < 200, "all 400 queries came at once"
+            return run(key, shard, queries)
+        return checked
+    monkeypatch.setattr(vector_search, "_search", bounded)
+    data = np.random.default_rng(6).integers(-9, 9, size=(400, 4)).astype(float)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    scores = data @ data.T
+    want = {(q, k + 1, int(i), int(scores[q, i])) for q in range(400)
+            for k, i in enumerate([i for i in np.lexsort((np.arange(400), -scores[q])) if i != q][:3])}
+    assert {tuple(r) for r in top_inner_products(vectors, F.lit(True), k=3, scale=1).collect()} == want
