@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies of this family cut a text into words before merging.
 WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Encoded words that a Python worker remembers; beyond it, it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
+#: Longest word worth remembering.  Texts without spaces have words of any length, which hardly recur.
+REMEMBERED_LENGTH = 40
 
 
 def _byte_letters() -> dict[str, int]:
@@ -48,9 +50,10 @@ class _Memory(dict):
 
     def __missing__(self, key):
         out = self.compute(key)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[key] = out
+        if len(key) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[key] = out
         return out
 
 
@@ -59,21 +62,38 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class BytePairCodec:
-    """Encoder and decoder for one vocabulary file; ids are little-endian unsigned 32-bit integers."""
+class Vocabulary:
+    """The tokens of one vocabulary file, and how texts are split at its special tokens."""
 
-    def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
+    def __init__(self, spec: dict):
         letters, vocab = _byte_letters(), spec["model"]["vocab"]
-        size = 1 + max([*vocab.values(), *(t["id"] for t in spec["added_tokens"])])
-        self.tokens = [b""] * size
+        self.tokens = [b""] * (1 + max([*vocab.values(), *(t["id"] for t in spec["added_tokens"])]))
         for token, i in vocab.items():
             self.tokens[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         for text, i in self.special.items():
             self.tokens[i] = text.encode()
-        ordinary = {self.tokens[i]: i for i in vocab.values() if i not in self.special.values()}
+        self.ordinary = {self.tokens[i]: i for i in vocab.values() if i not in self.special.values()}
+        self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
+
+    def encode_ordinary(self, text: str) -> bytes:
+        """Ids of a text without special tokens."""
+        raise NotImplementedError
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a whole text; the strings of special tokens get their own ids."""
+        if any(s in text for s in self.special):
+            return b"".join(pack_ids([self.special[p]]) if p in self.special else self.encode_ordinary(p)
+                            for p in self.split_special.split(text) if p)
+        return self.encode_ordinary(text) if text else b""
+
+
+class BytePairCodec(Vocabulary):
+    """Encoder and decoder for one vocabulary file; ids are little-endian unsigned 32-bit integers."""
+
+    def __init__(self, spec: dict):
+        super().__init__(spec)
+        vocab, size, ordinary = spec["model"]["vocab"], len(self.tokens), self.ordinary
         # The merge that makes a token: its rank and both halves.  Single bytes have the rank -1.
         self.rank, self.halves, self.merged = [-1] * size, [None] * size, {}
         for rank, merge in enumerate(spec["model"]["merges"]):
@@ -92,7 +112,6 @@ class BytePairCodec:
         self.lengths = [len(t) for t in self.tokens]
         self.offsets = np.concatenate(([0], np.cumsum(self.lengths))).astype(np.int64)
         self.bytes = np.frombuffer(b"".join(self.tokens), dtype=np.uint8)
-        self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.words = _Memory(lambda word: pack_ids(self.encode_word(word.encode())))
         self.first = _Memory(self._encode_piece)
         self.spaced = _Memory(self._encode_spaced)
@@ -154,7 +173,7 @@ class BytePairCodec:
             raise _Inseparable
         return self._encode_piece(" " + piece)
 
-    def _encode_ordinary(self, text: str) -> bytes:
+    def encode_ordinary(self, text: str) -> bytes:
         # A space before another character always begins a word, so the parts between can be encoded alone.
         pieces = text.split(" ")
         try:
@@ -162,13 +181,6 @@ class BytePairCodec:
         except _Inseparable:
             return self._encode_piece(text)
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text; the strings of special tokens get their own ids."""
-        if any(s in text for s in self.special):
-            return b"".join(pack_ids([self.special[p]]) if p in self.special else self._encode_ordinary(p)
-                            for p in self.split_special.split(text) if p)
-        return self._encode_ordinary(text) if text else b""
-
     def decode(self, ids: bytes) -> str:
         """The text of ``ids``; bytes that aren't UTF-8 become replacement characters."""
         ids = np.frombuffer(ids, dtype="<u4")
@@ -178,22 +190,22 @@ class BytePairCodec:
         return self.bytes[np.repeat(shift, length) + np.arange(length.sum())].tobytes().decode("utf-8", "replace")
 
 
-class LibraryCodec(BytePairCodec):
-    """The same ids, with words merged by the tiktoken library: faster where the encoder itself doesn't matter."""
+class LibraryCodec(Vocabulary):
+    """The same ids from the tiktoken library, which needs little memory: for work where the encoder itself doesn't matter."""
 
-    def __init__(self, path: str):
-        super().__init__(path)
-        ranks = {t: i for i, t in enumerate(self.tokens) if t and i not in self.special.values()}
-        self.library = tiktoken.Encoding("words", pat_str=WORD_PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, spec: dict):
+        super().__init__(spec)
+        self.library = tiktoken.Encoding("words", pat_str=WORD_PATTERN.pattern, mergeable_ranks=self.ordinary, special_tokens={})
 
-    def encode_word(self, word: bytes) -> list[int]:
-        return self.library.encode_ordinary(word.decode())
+    def encode_ordinary(self, text: str) -> bytes:
+        return pack_ids(self.library.encode_ordinary(text))
 
 
 @functools.cache
-def codec(path: str, kind: type[BytePairCodec] = BytePairCodec) -> BytePairCodec:
+def codec(path: str, kind: type[Vocabulary] = BytePairCodec) -> Vocabulary:
     """The codec of a vocabulary file, built once in each Python process."""
-    return kind(path)
+    with open(path, encoding="utf-8") as file:
+        return kind(json.load(file))
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, decoded: bool = True) -> DataFrame:

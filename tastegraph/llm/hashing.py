@@ -8,7 +8,7 @@ import numpy as np
 
 _U = np.uint64
 #: Bytes of text hashed at a time; one longer document is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _STEP = _U(0x9E3779B97F4A7C15)
 _powers = {}
 

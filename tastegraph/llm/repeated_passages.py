@@ -25,10 +25,12 @@ from tastegraph.llm.suffix_array import same_as_previous, suffix_array
 ANCHOR = 32
 #: From so many occurrences on, about 1 MB of text, windows go by a longer string, which few of them share.
 COMMON = 5_000
+#: From so many on, each window goes by all of its bytes, so that only equal ones meet in a task.
+VERY_COMMON = 200_000
 #: Parts that a task remembers to have sent; when it forgets them, it only sends some again.
 SEEN = 200_000
-#: Bytes of text in one suffix array.
-BLOCK = 2 << 20
+#: Bytes of text in one suffix array, which takes about 80 times as much memory.
+BLOCK = 1 << 19
 _PLACE = np.uint64(0xFFFFFFFF)
 
 
@@ -112,7 +114,7 @@ def _send_once(rows: list[tuple], seen: dict[bytes, tuple[int, int]]) -> list[tu
 
 
 def _cut(length: int):
-    """Texts of the runs listed with each document; those with a common hash go by a longer string."""
+    """Texts of the runs listed with each document; the more common their hash, the longer the string they go by."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {}
         for batch in batches:
@@ -125,14 +127,17 @@ def _cut(length: int):
                     start, windows = np.divmod(place, length)
                     found = [(k, doc_id, s, text[s: s + w + length - 1])
                              for s, w, k, c in zip(start.tolist(), windows.tolist(), key.tolist(), common.tolist()) if not c]
-                    if common.any():
+                    for level, anchor in ((1, length - 15), (2, length)):
+                        at_level = common == level
+                        if not at_level.any():
+                            continue
                         marked = np.zeros(len(text) + 2, dtype=np.int32)
-                        np.add.at(marked, start[common], 1)
-                        np.add.at(marked, start[common] + windows[common], -1)
+                        np.add.at(marked, start[at_level], 1)
+                        np.add.at(marked, start[at_level] + windows[at_level], -1)
                         marked = np.cumsum(marked) > 0
                         edge = np.flatnonzero(np.diff(marked, prepend=False, append=False))
                         stretches = [(a, text[a: b + length - 1]) for a, b in zip(edge[0::2].tolist(), edge[1::2].tolist())]
-                        doc, begin, count, value = window_runs(*_joined([t for _, t in stretches]), length, length - 15)
+                        doc, begin, count, value = window_runs(*_joined([t for _, t in stretches]), length, anchor)
                         found += [(k, doc_id, stretches[d][0] + s, stretches[d][1][s: s + w + length - 1])
                                   for d, s, w, k in zip(doc.tolist(), begin.tolist(), count.tolist(), value.view(np.int64).tolist())]
                     rows += _send_once(found, seen)
@@ -206,37 +211,42 @@ def _ranges(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
                                       ["doc_id", "a", "b"])
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _remove(characters: bool):
     """Cut the listed ranges out; columns after the third pass through."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            part = batch.slice(at, 256)
-            texts, kept, removed, spans = _unpacked(part.column(1)), [], [], []
-            for text, cuts in zip(texts, part.column(2).to_pylist()):
-                pieces, end, n = [], 0, 0
-                for a, b in sorted((c["a"], c["b"]) for c in cuts or []):
-                    if a > end or not n:
-                        pieces.append(text[end:a])
-                        n += 1
-                    end = max(end, b)
-                pieces.append(text[end:])
-                kept.append(b"".join(pieces))
-                removed.append(len(text) - len(kept[-1]))
-                spans.append(n)
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(map(len, texts), pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
-                 pa.array(kept, pa.binary()), *part.columns[3:]],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", *part.schema.names[3:]])
-
-
-def remove_repeated_passages(docs: DataFrame, length: int = 100, carry: Sequence[str] = ()) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                texts, kept, removed, spans = _unpacked(part.column(1)), [], [], []
+                for text, cuts in zip(texts, part.column(2).to_pylist()):
+                    pieces, end, n = [], 0, 0
+                    for a, b in sorted((c["a"], c["b"]) for c in cuts or []):
+                        if a > end or not n:
+                            pieces.append(text[end:a])
+                            n += 1
+                        end = max(end, b)
+                    pieces.append(text[end:])
+                    if n and characters:
+                        pieces = [p.decode("utf-8", "ignore").encode() for p in pieces]
+                    kept.append(b"".join(pieces))
+                    removed.append(len(text) - len(kept[-1]))
+                    spans.append(n)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(map(len, texts), pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
+                     pa.array(kept, pa.binary()), *part.columns[3:]],
+                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", *part.schema.names[3:]])
+    return run
+
+
+def remove_repeated_passages(docs: DataFrame, length: int = 100, carry: Sequence[str] = (), characters: bool = False) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes which also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further left in
     the same one; strings may overlap, and the input decides, not what is left
     of it.  Matches never cross documents.  Returns ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (the remaining UTF-8
-    bytes, which may begin or end inside a character).
+    bytes, which may begin or end inside a character).  With ``characters``,
+    what a cut leaves of a character goes as well.
 
     A null text counts as empty.  A row without a doc_id is returned whole.
     Rows that repeat a doc_id must repeat its text, and count as one document.
@@ -246,7 +256,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, carry: Sequence
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *rest)
     runs = source.select("doc_id", "text").where("doc_id is not null").mapInArrow(_runs(length), "key long, doc_id long, place long")
     repeated = stored(runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-                      .select("key", (F.col("n") >= COMMON).alias("common")))
+                      .select("key", F.when(F.col("n") >= VERY_COMMON, 2).when(F.col("n") >= COMMON, 1).otherwise(0).alias("common")))
     wanted = (runs.join(repeated, "key").groupBy("doc_id")
               .agg(F.collect_list(F.struct("place", "key", "common")).alias("runs")))
     carried = f", row {source.schema['row'].dataType.simpleString()}" if carry else ""
@@ -258,4 +268,4 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, carry: Sequence
             .mapInArrow(_search(length), "doc_id long, a int, b int")
             .groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("cuts")))
     return (by_doc.join(cuts, "doc_id", "left").select("doc_id", "text", "cuts", *(["row"] if carry else []))
-            .mapInArrow(_remove, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary{carried}"))
+            .mapInArrow(_remove(characters), f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary{carried}"))

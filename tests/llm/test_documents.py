@@ -51,7 +51,10 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
-def test_repeated_passages_equal_a_scan_of_all_windows(spark, texts):
+@pytest.mark.parametrize("common, very_common", [(5_000, 200_000), (3, 200_000), (2, 3)])
+def test_repeated_passages_equal_a_scan_of_all_windows(spark, texts, monkeypatch, common, very_common):
+    monkeypatch.setattr("tastegraph.llm.repeated_passages.COMMON", common)
+    monkeypatch.setattr("tastegraph.llm.repeated_passages.VERY_COMMON", very_common)
     seen, want = set(), {}
     for i, text in texts:
         data = (text or "").encode()
