@@ -37,10 +37,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def new_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts without passages of 100 bytes that occur earlier; documents with nothing else go.  Null texts become empty."""
-    left = remove_repeated_passages(docs, 100, carry=[c for c in docs.columns if c != "text"])
-    # A cut may have split a character; what is left of it goes as well.
-    whole = F.col("kept").cast("string")
-    text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(whole), F.lit("�"), F.lit(""))).otherwise(whole)
+    left = remove_repeated_passages(docs, 100, carry=[c for c in docs.columns if c != "text"], characters=True)
+    text = F.col("kept").cast("string")
     new = {"text": text, "n_chars": F.length(text).cast("long")}
     return left.where("n_removed = 0 or n_removed < n_bytes").select(*[new.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns])
 
