@@ -68,15 +68,16 @@ def slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield first, len(texts)
 
 
-def word_hashes(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], lower: bool = True, separates: np.ndarray = SEPARATES) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, in order, and the number of words of each text.
 
-    ``lower`` folds A-Z only.  A text without words has the count 0.
+    ``lower`` folds A-Z only.  ``separates`` says for each byte whether it ends
+    words; a space must.  A text without words has the count 0.
     """
     data = np.frombuffer(b" ".join([*texts, b""]), dtype=np.uint8)
     if lower:
         data = _LOWER[data]
-    apart = SEPARATES[data]
+    apart = separates[data]
     edge = np.flatnonzero(np.diff(np.concatenate(([True], apart, [True])).view(np.int8)))
     start, end = edge[0::2], edge[1::2]
     stops = np.cumsum([len(t) + 1 for t in texts])

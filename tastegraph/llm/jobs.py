@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegraph.llm.best_fit_packing import pack_best_fit
 from tastegraph.llm.bpe import encode_documents
 from tastegraph.llm.near_duplicates import near_duplicates
 from tastegraph.llm.packing import pack_documents
 from tastegraph.llm.personal_data import KINDS, find_personal_data
 from tastegraph.llm.quality_classifier import fit_quality, score_quality
 from tastegraph.llm.quality_rules import apply_quality_rules
+from tastegraph.llm.ranked_search import rank_documents
 from tastegraph.llm.repeated_passages import remove_repeated_passages
 from tastegraph.llm.toxicity import fit_toxicity, score_toxicity
 from tastegraph.llm.vector_search import top_inner_products
@@ -86,3 +88,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _read(spark, data_dir, "documents")
     model = fit_toxicity(docs, _read(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def densely_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in as few sequences of 1024 tokens as possible, one row per piece, with a checksum of its ids."""
+    return pack_best_fit(_read(spark, data_dir, "documents"), vocabulary_file()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to find leaked ones."""
+    return rank_documents(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
