@@ -13,8 +13,9 @@ Two candidate searches feed one exact scorer:
   pass gives exact top-k lists; t = 0 is the plain all-pairs join and is
   reached only when the data has too few similar pairs.
 
-Candidates carry ids only; each pair is scored once by intersecting the two
-sorted movie arrays.
+Candidates carry ids only.  For scoring, users are dealt into blocks: a user's
+movie array travels once to each block with candidates for it, and each block
+travels once, however many pairs there are.
 """
 
 from __future__ import annotations
@@ -26,10 +27,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegraph.operators.ratings import active_users
+from tastegraph.session import stored
 
 # Jaccard thresholds tried in turn by the exact searches; 0 means all pairs.
 THRESHOLDS = (0.8, 0.5, 0.3, 0.1, 0.0)
 _EPS = 1e-9
+# Users whose movie arrays are scored together.
+BLOCK_USERS = 64
 
 
 def user_movies(ratings: DataFrame, min_ratings: int = 2500) -> DataFrame:
@@ -92,25 +96,30 @@ def score_pairs(pairs: DataFrame, sets: DataFrame, *, tables: int = 0, must_shar
     share a movie, so they skip that second intersection.
     """
     extra = ["sig"] if tables else []
-    s1 = sets.select(F.col("user_id").alias("user_1"), F.col("n_items").alias("n_1"), F.col("items").alias("items_1"),
-                     *[F.col(c).alias(f"{c}_1") for c in extra])
-    s2 = sets.select(F.col("user_id").alias("user_2"), F.col("n_items").alias("n_2"), F.col("items").alias("items_2"),
-                     *[F.col(c).alias(f"{c}_2") for c in extra])
-    common = F.size(F.array_intersect("items_1", "items_2"))
-    cols = ["user_1", "user_2", "n_1", "n_2", common.alias("common_count")]
-    if tables:
+    n_blocks = sets.agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_USERS))).scalar()
+    block = lambda user: F.pmod(F.xxhash64(user), n_blocks)
+    partners = pairs.groupBy("user_1", block("user_2").alias("block")).agg(F.collect_set("user_2").alias("partners"))
+    own = sets.select(F.col("user_id").alias("user_1"), F.col("n_items").alias("n_1"), F.col("items").alias("items_1"),
+                      *[F.col(c).alias(f"{c}_1") for c in extra])
+    members = sets.groupBy(block("user_id").alias("block")).agg(
+        F.collect_list(F.struct("user_id", "n_items", "items", *extra)).alias("members"))
+
+    def compared(other: F.Column) -> F.Column:
         agree = F.lit(False)
-        for t in range(1, tables + 1):
-            agree = agree | (F.element_at("sig_1", t) == F.element_at("sig_2", t))
-        cols.append(agree.alias("agree"))
-    joined = pairs.join(s1, on="user_1", how="inner").join(s2, on="user_2", how="inner").select(*cols)
+        for t in range(tables):
+            agree = agree | (F.col("sig_1")[t] == other["sig"][t])
+        return F.struct(other["user_id"].alias("user_2"), other["n_items"].alias("n_2"),
+                        F.size(F.array_intersect("items_1", other["items"])).alias("common_count"), agree.alias("agree"))
+
+    wanted = F.filter("members", lambda m: F.array_contains("partners", m["user_id"]))
+    joined = partners.join(own, on="user_1", how="inner").join(members, on="block", how="inner").select(
+        "user_1", "n_1", F.inline(F.transform(wanted, compared)))
     if must_share:
         joined = joined.filter(F.col("common_count") > 0)
-    out = [
-        "user_1", "user_2", F.col("common_count").cast("int").alias("common_count"),
+    return joined.select(
+        "user_1", "user_2", "common_count",
         (F.col("common_count") / (F.col("n_1") + F.col("n_2") - F.col("common_count"))).alias("jaccard"),
-    ]
-    return joined.select(*out, *(["agree"] if tables else []))
+        *(["agree"] if tables else []))
 
 
 def signature_sets(movies: DataFrame, tables: int, seed: int) -> DataFrame:
@@ -145,7 +154,7 @@ def lsh_top_pairs(movies: DataFrame, k: int = 100, tables: int = 5, seed: int =
                 pairs = lsh_candidates(minhash_signatures(movies, tables, seed))
                 scored = score_pairs(pairs, sets.drop("sig"))
             scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-        top = scored.orderBy(*pair_order()).limit(k).checkpoint(eager=True)
+        top = stored(scored.orderBy(*pair_order()).limit(k))
         scored.unpersist()
         return top
     finally:
@@ -240,7 +249,7 @@ def exact_top_pairs(movies: DataFrame, k: int = 100, first_threshold: float = TH
         if bound < first_threshold:
             scored.unpersist()
             scored = pairs_at_least(ranked, sets, bound).persist(StorageLevel.MEMORY_AND_DISK)
-        top = scored.orderBy(*pair_order()).limit(k).checkpoint(eager=True)
+        top = stored(scored.orderBy(*pair_order()).limit(k))
         scored.unpersist()
         return top
     finally:
@@ -248,9 +257,9 @@ def exact_top_pairs(movies: DataFrame, k: int = 100, first_threshold: float = TH
         sets.unpersist()
 
 
-def neighbor_order() -> list[F.Column]:
-    """Closest neighbors first: Jaccard, then shared count, descending; ties by id."""
-    return [F.desc("jaccard"), F.desc("common_count"), F.asc("neighbor_id")]
+def neighbor_order(shared_first: bool = True) -> list[F.Column]:
+    """Closest neighbors first: Jaccard, then (unless told otherwise) shared count, descending; ties by id."""
+    return [F.desc("jaccard"), *([F.desc("common_count")] if shared_first else []), F.asc("neighbor_id")]
 
 
 def _directed(scored: DataFrame) -> DataFrame:
@@ -275,45 +284,52 @@ def prefix_neighbors(ranked: DataFrame, threshold: float, users: DataFrame) -> D
     )
 
 
-def nearest_neighbors(movies: DataFrame, k: int = 10, first_threshold: float = THRESHOLDS[0]) -> DataFrame:
-    """For every user, the k most similar other users, ranked; exact, in at most two rounds.
+def nearest_neighbors(movies: DataFrame, k: int = 10, thresholds: Sequence[float] = THRESHOLDS, *,
+                      shared_first: bool = True) -> DataFrame:
+    """For every user, the k most similar other users that share a movie, ranked; exact.
 
-    Round one scores all prefix candidates at ``first_threshold``; a user
-    with k neighbors at or above it is settled.  For every other user the
-    k-th best scored neighbor (0 if fewer than k) bounds their answer from
-    below, and round two lists, for those users only, every neighbor at or
-    above the smallest such bound.
+    Every user has a threshold of their own.  The first round scores all
+    prefix candidates at the highest one, and a user with k neighbors at or
+    above their threshold is settled.  Others go on at the highest threshold
+    that their k-th best neighbor so far reaches, which settles them, or one
+    step lower if they have fewer than k.  Only users whom nothing else
+    settles are compared with everyone who shares a movie with them.  Equal
+    similarities go by shared movies, then id; without ``shared_first``, by id.
     """
     ranked = ranked_movies(movies).persist(StorageLevel.MEMORY_AND_DISK)
     sets = movie_sets(movies).persist(StorageLevel.MEMORY_AND_DISK)
-    order = Window.partitionBy("user_id").orderBy(*neighbor_order())
+    order = Window.partitionBy("user_id").orderBy(*neighbor_order(shared_first))
+    steps = sorted({*thresholds, 0.0}, reverse=True)
+    waiting = sets.select("user_id", F.lit(steps[0]).alias("threshold"))
+    settled = []
     try:
-        first = _directed(scored_candidates(ranked, sets, first_threshold)).select(
-            "*", F.row_number().over(order).alias("rank")).persist(StorageLevel.MEMORY_AND_DISK)
-        per_user = first.groupBy("user_id").agg(
-            F.count_if(F.col("jaccard") >= F.lit(first_threshold)).alias("n_above"),
-            F.max(F.when(F.col("rank") == F.lit(k), F.col("jaccard"))).alias("kth"),
-        )
-        settled_users = per_user.filter(F.col("n_above") >= F.lit(k)).select("user_id").checkpoint(eager=True)
-        settled = first.filter(F.col("rank") <= F.lit(k)).join(settled_users, on="user_id", how="left_semi") \
-            .checkpoint(eager=True)
-        rest = movies.select("user_id").distinct().join(settled_users, on="user_id", how="left_anti") \
-            .join(per_user.select("user_id", "kth"), on="user_id", how="left").checkpoint(eager=True)
-        bound_row = rest.agg(F.count(F.lit(1)).alias("n"), F.min(F.coalesce("kth", F.lit(0.0))).alias("b")).first()
-        parts = [settled]
-        if bound_row.n:
-            bound = float(bound_row.b)
-            pairs = prefix_neighbors(ranked, bound, rest.select("user_id"))
-            second = score_pairs(pairs, sets, must_share=False).filter(F.col("jaccard") >= F.lit(bound)).select(
-                F.col("user_1").alias("user_id"), F.col("user_2").alias("neighbor_id"), "common_count", "jaccard")
-            parts.append(second.select("*", F.row_number().over(order).alias("rank"))
-                         .filter(F.col("rank") <= F.lit(k)).checkpoint(eager=True))
-        first.unpersist()
+        while True:
+            if not settled:
+                scored = _directed(scored_candidates(ranked, sets, steps[0]))
+            else:
+                used = [r.threshold for r in waiting.select("threshold").distinct().collect()]
+                if not used:
+                    break
+                pairs = [prefix_neighbors(ranked, t, waiting.filter(F.col("threshold") == F.lit(t))) for t in used]
+                for more in pairs[1:]:
+                    pairs[0] = pairs[0].unionByName(more)
+                scored = score_pairs(pairs[0], sets, must_share=False).select(
+                    F.col("user_1").alias("user_id"), F.col("user_2").alias("neighbor_id"), "common_count", "jaccard")
+            best = stored(scored.select("*", F.row_number().over(order).alias("rank")).filter(F.col("rank") <= F.lit(k)))
+            kth = best.filter(F.col("rank") == F.lit(k)).select("user_id", F.col("jaccard").alias("kth"))
+            state = waiting.join(kth, on="user_id", how="left").withColumn(
+                "settled", (F.col("threshold") == F.lit(0.0)) | F.coalesce(F.col("kth") >= F.col("threshold"), F.lit(False)))
+            below = F.array(*[F.lit(t) for t in steps])
+            reached = F.array_max(F.filter(below, lambda t: t <= F.col("kth")))
+            lower = F.array_max(F.filter(below, lambda t: t < F.col("threshold")))
+            state = stored(state.select("user_id", "settled", F.when(~F.col("settled"), F.coalesce(reached, lower)).alias("threshold")))
+            settled.append(best.join(state.filter("settled").select("user_id"), on="user_id", how="left_semi"))
+            waiting = state.filter("not settled").select("user_id", "threshold")
     finally:
         ranked.unpersist()
         sets.unpersist()
-    out = parts[0]
-    for part in parts[1:]:
+    out = settled[0]
+    for part in settled[1:]:
         out = out.unionByName(part)
     return out.select("user_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "common_count", "jaccard")
 
@@ -342,6 +358,40 @@ def lsh_recall(movies: DataFrame, tables: int = 5, seed: int = 42) -> DataFrame:
     )
 
 
+# Layouts of the band report: numbers of bands, and of hashes that must agree in one.
+BANDS, BAND_ROWS = (5, 10, 20, 50), (1, 2, 4)
+
+
+def band_recall(movies: DataFrame, target: float = 0.5, bands: Sequence[int] = BANDS, band_rows: Sequence[int] = BAND_ROWS,
+                seed: int = 42) -> DataFrame:
+    """For each layout of MinHash bands, how many candidates it gives and how many of the truly similar pairs.
+
+    A pair is a candidate of a layout if all hashes of one band agree.  All
+    layouts share the signatures of the largest one, which are computed once;
+    each band is then reduced to one key, and users meet under equal keys.
+    """
+    layouts = [(b, r) for b in bands for r in band_rows]
+    signatures = minhash_signatures(movies, max(b * r for b, r in layouts), seed)
+    layout = F.explode(F.array(*[F.struct(F.lit(b).alias("bands"), F.lit(r).alias("rows_per_band")) for b, r in layouts]))
+    keys = stored(
+        signatures.select("*", layout.alias("layout")).select("user_id", "table_id", "min_hash", "layout.*")
+        .filter(F.col("table_id") < F.col("bands") * F.col("rows_per_band"))
+        .groupBy("user_id", "bands", "rows_per_band", F.floor(F.col("table_id") / F.col("rows_per_band")).alias("band"))
+        .agg(F.bit_xor(F.xxhash64("table_id", "min_hash")).alias("key")))
+    group = ["bands", "rows_per_band", "band", "key"]
+    candidates = (keys.withColumnRenamed("user_id", "user_1").join(keys.withColumnRenamed("user_id", "user_2"), on=group, how="inner")
+                  .filter(F.col("user_1") < F.col("user_2")).select("bands", "rows_per_band", "user_1", "user_2").distinct())
+    similar = stored(pairs_at_least(ranked_movies(movies), movie_sets(movies), target).select("user_1", "user_2", F.lit(1).alias("similar")))
+    counts = candidates.join(similar, on=["user_1", "user_2"], how="left").groupBy("bands", "rows_per_band").agg(
+        F.count("similar").alias("n_found"), F.count(F.lit(1)).alias("n_candidates"))
+    n_similar = F.lit(similar.count())
+    count = lambda column: F.coalesce(column, F.lit(0)).cast("bigint").alias(column)
+    return (movies.sparkSession.createDataFrame(layouts, "bands int, rows_per_band int")
+            .join(counts, on=["bands", "rows_per_band"], how="left")
+            .select("bands", "rows_per_band", n_similar.cast("bigint").alias("n_similar"), count("n_found"),
+                    F.try_divide(F.coalesce("n_found", F.lit(0)).cast("double"), n_similar.cast("double")).alias("recall"), count("n_candidates")))
+
+
 # Equivalent SQL (DuckDB dialect) for the exact searches at min_ratings 2500.
 
 EXACT_PAIRS_CTE = """

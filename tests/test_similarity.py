@@ -158,3 +158,50 @@ def test_lsh_scores_agree_with_mllib_minhash(spark):
     assert shared and all(abs(theirs[p] - ours[p]) < 1e-9 for p in shared)
     exact = len(brute_pairs(sets))
     assert abs(len(ours) - len(theirs)) <= 0.25 * exact
+
+
+def test_an_isolated_user_is_compared_only_with_those_who_share_a_movie(spark, monkeypatch):
+    from tastegraph.operators import similarity
+    # Twenty groups of five users with nearly equal sets, and one user who shares a single movie with one group.
+    sets = {5 * g + i: {1000 * g + m for m in range(20) if m != i} for g in range(20) for i in range(5)}
+    sets[999] = {19, 50_007, 50_077}
+    scored, score = [], similarity.score_pairs
+
+    def counted(pairs, *args, **kwargs):
+        scored.append(pairs.count())
+        return score(pairs, *args, **kwargs)
+
+    monkeypatch.setattr(similarity, "score_pairs", counted)
+    got = {(r.user_id, r.neighbor_id) for r in nearest_neighbors(user_movies(_frame(spark, sets), 1), 4).collect()}
+    assert {b for a, b in got if a == 999} == {0, 1, 2, 3}
+    assert all({b for a, b in got if a == u} == {v for v in range(u // 5 * 5, u // 5 * 5 + 5) if v != u} for u in range(100))
+    assert scored[0] <= 200 and all(n <= 10 for n in scored[1:])
+
+
+def test_scores_do_not_depend_on_the_blocks(spark, monkeypatch):
+    movies = user_movies(_frame(spark, _random_sets(seed=23)), 1)
+    whole = sorted(map(tuple, exact_pairs(movies).collect()))
+    monkeypatch.setattr("tastegraph.operators.similarity.BLOCK_USERS", 3)
+    assert sorted(map(tuple, exact_pairs(movies).collect())) == whole
+
+
+def test_neighbors_can_break_ties_by_id_alone(spark):
+    # Users 2 and 3 are equally similar to user 1; user 3 shares more movies.
+    sets = {1: {1, 2, 3, 4}, 2: {1, 2}, 3: {1, 2, 3, 4, 5, 6, 7, 8}}
+    movies = user_movies(_frame(spark, sets), 1)
+    first = lambda **kw: [r.neighbor_id for r in nearest_neighbors(movies, 2, **kw).collect() if (r.user_id, r.rank) == (1, 1)]
+    assert first() == [3] and first(shared_first=False) == [2]
+
+
+def test_band_report_counts_candidates_of_every_layout(spark):
+    from tastegraph.operators.similarity import band_recall
+    sets = _random_sets(seed=29)
+    rows = {(r.bands, r.rows_per_band): r for r in band_recall(user_movies(_frame(spark, sets), 1), 0.5, seed=5).collect()}
+    pairs = brute_pairs(sets)
+    similar = [j for *_, j in pairs if j >= 0.5]
+    assert len(rows) == 12
+    for (b, r), row in rows.items():
+        expected = lambda js: sum(1 - (1 - j ** r) ** b for j in js)
+        assert row.n_similar == len(similar) and abs(row.recall - row.n_found / len(similar)) < 1e-12
+        assert abs(row.n_found - expected(similar)) <= 0.3 * len(similar) + 5
+        assert abs(row.n_candidates - expected([j for *_, j in pairs])) <= 0.3 * len(pairs) + 5
