@@ -2,7 +2,8 @@
 
 Each job takes ``(spark, data_dir)``, where ``data_dir`` holds
 ``ratings.parquet``, ``movies.parquet``, ``links.parquet``,
-``tags.parquet`` and ``export_lines.parquet``, and returns a DataFrame.
+``tags.parquet``, ``export_lines.parquet`` and ``histories.parquet``, and
+returns a DataFrame.
 Defaults follow the documented workload: splits keep users with at least
 500 rows, similarity keeps users with at least 2500, lists are 100 long.
 Jobs that write (splits, reports) put their output in a new folder under
@@ -300,6 +301,48 @@ def user_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbors(_similar_movies(spark, data_dir), 10)
 
 
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie, the ten that the same people rate most alike."""
+    from tastegraph.operators.movie_similarity import similar_movies as similar
+    return similar(read_ratings(spark, data_dir), read_table(spark, data_dir, "movies"), 10, 20)
+
+
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments of members who reach each other over links of similarity 0.5 or more."""
+    from tastegraph.operators.segments import user_segments as segments
+    from tastegraph.operators.similarity import user_movies
+    return segments(user_movies(read_table(spark, data_dir, "histories"), SIMILARITY_MIN_RATINGS), 0.5)
+
+
+def twin_recommender_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists of what the ten most similar members rated, written as a table and scored on held-out ratings."""
+    from tastegraph.operators.twins import twin_recommendations
+    from tastegraph.plans.recommendations import list_scores
+    from tastegraph.sources.keyed import write_keyed
+    labelled = splits.split_ratings(read_table(spark, data_dir, "histories"), order="temporal", min_ratings=SPLIT_MIN_RATINGS)
+    path = work_dir(spark, "history-split")
+    splits_io.write_splits(labelled, path)
+    labelled = splits_io.read_splits(spark, path)
+    lists = write_keyed(twin_recommendations(labelled.filter("split = 'train'"), TOP_N), work_dir(spark, "twin-recommendations"), ["user_id", "rank"])
+    return list_scores(lists, labelled, TOP_N)
+
+
+def recommendation_refresh(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Fresh lists for every user, published at ``path`` in place of the earlier ones."""
+    from tastegraph.plans.recommendations import fresh_recommendations
+    from tastegraph.sources.published import publish
+    columns = ["user_id", "movie_id", "rating"]
+    rows = read_ratings(spark, data_dir).select(*columns).unionByName(read_table(spark, data_dir, "histories").select(*columns))
+    return publish(fresh_recommendations(rows, TOP_N, SPLIT_MIN_RATINGS), path or work_dir(spark, "recommendations"))
+
+
+def lsh_band_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall and candidates of the MinHash search for each layout of bands, at a target similarity of 0.5."""
+    from tastegraph.operators.similarity import band_recall, user_movies
+    from tastegraph.session import stored
+    return band_recall(stored(user_movies(read_table(spark, data_dir, "histories"), SIMILARITY_MIN_RATINGS)), 0.5)
+
+
 def lsh_recall_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall of the MinHash search per Jaccard band."""
     from tastegraph.operators.similarity import lsh_recall

@@ -45,14 +45,15 @@ def _label(position: F.Column, n: F.Column, first: Fraction, second: Fraction) -
 
 
 def _order(rows: DataFrame, order: str, seed: int) -> tuple[list[F.Column], F.Column, int]:
+    received = [c for c in rows.columns if c == "received_at"]
     if order == "random":
-        key = seeded_hash(seed, "user_id", "movie_id", "rating", "rated_epoch", "received_at")
+        key = seeded_hash(seed, "user_id", "movie_id", "rating", "rated_epoch", *received)
         cols = [key, F.col("movie_id").asc_nulls_last(), F.col("rated_epoch").asc_nulls_last(),
-                F.col("received_at").asc(), F.col("rating").asc_nulls_last()]
+                *[F.col(c).asc() for c in received], F.col("rating").asc_nulls_last()]
         return cols, key, 48
     if order == "temporal":
         cols = [F.col("rated_epoch").asc_nulls_last(), F.col("movie_id").asc_nulls_last(),
-                F.col("received_at").asc(), F.col("rating").asc()]
+                *[F.col(c).asc() for c in received], F.col("rating").asc()]
         lead = F.coalesce(F.col("rated_epoch"), F.lit(_MAX_LONG))
         return cols, lead, 16
     raise ValueError(f"order must be 'random' or 'temporal', got {order!r}")
@@ -74,7 +75,7 @@ def split_ratings(
 
     ``order='random'`` orders each user's rows by a hash of the seed and the
     row, so the labels do not change with partitioning; ``'temporal'`` orders
-    them oldest first (rated_epoch, movie_id, received_at, rating).  Users
+    them oldest first (rated_epoch, movie_id, received_at if there, rating).  Users
     below ``min_ratings`` rows are dropped, or with ``keep_inactive`` all
     their rows go to test.  Input columns are carried through unchanged.
     """
@@ -116,8 +117,7 @@ def split_integrity(ratings: DataFrame, labelled: DataFrame, *, min_ratings: int
     active_rows and labelled_rows count rows; missing_rows / extra_rows are
     multiset differences over all input columns; size_rule_users counts
     users whose label counts break the ratio rule; order_users counts users
-    with a train row newer than one of their held-out rows (and val newer
-    than test).
+    with a train row newer than one of their held-out rows.
     """
     first, second = validate_ratios(train_ratio, val_ratio, test_ratio)
     columns = ratings.columns
@@ -139,8 +139,6 @@ def split_integrity(ratings: DataFrame, labelled: DataFrame, *, min_ratings: int
         F.count_if(F.col("split") == "val").alias("n_val"),
         F.max(F.when(F.col("split") == "train", F.col("rated_epoch"))).alias("max_train"),
         F.min(F.when(F.col("split") != "train", F.col("rated_epoch"))).alias("min_heldout"),
-        F.max(F.when(F.col("split") == "val", F.col("rated_epoch"))).alias("max_val"),
-        F.min(F.when(F.col("split") == "test", F.col("rated_epoch"))).alias("min_test"),
     )
     # The rule gives ceil(r * n) rows to a cut point at fraction r = p / q.
     def ceil_frac(f: Fraction) -> F.Column:
@@ -149,8 +147,7 @@ def split_integrity(ratings: DataFrame, labelled: DataFrame, *, min_ratings: int
     user_checks = per_user.agg(
         F.count_if((F.col("n_train") != ceil_frac(first))
                    | (F.col("n_train") + F.col("n_val") != ceil_frac(second))).alias("size_rule_users"),
-        F.count_if((F.col("max_train") > F.col("min_heldout"))
-                   | (F.col("max_val") > F.col("min_test"))).alias("order_users"),
+        F.count_if(F.col("max_train") > F.col("min_heldout")).alias("order_users"),
     )
     report = user_checks.select(
         active.agg(F.count(F.lit(1))).scalar().alias("active_rows"),

@@ -110,3 +110,15 @@ def test_parse_mode_can_drop_bad_rows(spark, scratch):
     path = _write(scratch, "ratings_d.csv", ["userId,movieId,rating,timestamp", "1,2,3.0,4", "x,2,3.0,4"])
     assert exports.read_ratings_csv(spark, path).count() == 2
     assert [tuple(r) for r in exports.read_ratings_csv(spark, path, mode="DROPMALFORMED").collect()] == [(1, 2, 3.0, 4)]
+
+
+def test_empty_tags_stay_and_missing_ones_are_null(spark, scratch):
+    from tastegraph.sources.exports import read_tags_csv
+    lines = ["userId,movieId,tag,timestamp", "1,2,,5", '1,3,"",5', "1,4", "1,5,", "x,6,,5", "x,7", '1,8," a ""b"", c",5', "1,9,d,5,extra", "1,10,,5,extra", '"1",11,,y']
+    with open(f"{scratch}/tags.csv", "w", encoding="utf-8") as file:
+        file.write("\n".join(lines) + "\n")
+    rows = read_tags_csv(spark, f"{scratch}/tags.csv")
+    want = {2: "", 3: "", 4: None, 5: "", 6: "", 7: None, 8: ' a "b", c', 9: "d", 10: "", 11: ""}
+    assert {r.movie_id: r.tag for r in rows.collect()} == want
+    assert sorted(r.tag or "-" for r in rows.select("tag").collect()) == sorted(t or "-" for t in want.values())
+    assert rows.columns == ["user_id", "movie_id", "tag", "timestamp"]

@@ -113,3 +113,17 @@ def test_daily_counts_drop_rows_received_too_late(spark, scratch):
                                            os.path.join(scratch, "ck"), "30 days")
     got = {r.day: r.n_ratings for r in aggregates.latest_snapshot(spark, snaps, aggregates.DAILY_SCHEMA).collect()}
     assert got == {"1970-04-11": 2, "1970-05-21": 1}
+
+
+def test_a_rating_dated_in_the_future_does_not_cost_the_others(spark, scratch):
+    day = 86400
+    on_time = [(1, m, 3.0, 1_600_000_000 + m * day) for m in range(6)]
+    for number, rows in enumerate([[(9, 99, 3.0, 1_900_000_000)], *[[r] for r in on_time]]):
+        frame = ratings_frame(spark, rows)
+        if rows[0][0] == 9:  # received long before it says it was made
+            frame = frame.withColumn("received_at", F.timestamp_seconds(F.lit(1_600_000_000)))
+        frame.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        aggregates.daily_counts_with_watermark(ingest.ratings_stream(spark, f"{scratch}/landing", files_per_batch=1),
+                                               f"{scratch}/snaps", f"{scratch}/ck")
+    got = aggregates.latest_snapshot(spark, f"{scratch}/snaps", aggregates.DAILY_SCHEMA).collect()
+    assert len(got) == len(on_time) and all(r.n_ratings == 1 for r in got)
