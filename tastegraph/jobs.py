@@ -336,6 +336,19 @@ def recommendation_refresh(spark: SparkSession, data_dir: str, path: str | None
     return publish(fresh_recommendations(rows, TOP_N, SPLIT_MIN_RATINGS), path or work_dir(spark, "recommendations"))
 
 
+def newcomer_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors and lists for users too quiet for the rating model, next to the model's movie vectors."""
+    from tastegraph.operators import als
+    from tastegraph.operators.ratings import active_ratings, active_users
+    columns = ["user_id", "movie_id", "rating"]
+    rows = read_ratings(spark, data_dir).select(*columns).unionByName(read_table(spark, data_dir, "histories").select(*columns))
+    fitted = als.fit_als(active_ratings(rows, SPLIT_MIN_RATINGS), rank=100, reg_param=0.05, max_iter=20, seed=42)
+    quiet = rows.join(active_users(rows, SPLIT_MIN_RATINGS).select("user_id"), on="user_id", how="left_anti")
+    movies = als.factors(fitted).filter("side = 'movie'").withColumn("recommended", F.lit(None).cast("array<bigint>"))
+    return movies.unionByName(als.recommend_newcomers(fitted, quiet, TOP_N).select(
+        F.lit("user").alias("side"), F.col("user_id").alias("id"), "features", "recommended"))
+
+
 def lsh_band_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall and candidates of the MinHash search for each layout of bands, at a target similarity of 0.5."""
     from tastegraph.operators.similarity import band_recall, user_movies
