@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, differences: np.ndarray | None = None,
-                 penalty: float = 0.0) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, curb: np.ndarray | None = None) -> np.ndarray:
     """Weights, with the intercept last, by Newton's method.
 
-    ``differences`` holds rows whose score should be 0; ``penalty`` weighs the
-    squares of these scores.  With a single class, or no rows, all weights but
-    the intercept are 0.
+    Half of ``w @ curb @ w``, for weights ``w`` without the intercept, is added
+    to the loss.  With a single class, or no rows, all weights but the intercept
+    are 0.
     """
     x = np.column_stack((x, np.ones(len(x)))).astype(np.float64)
     w = np.zeros(x.shape[1])
@@ -23,9 +22,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, differences:
         return w
     fixed = ridge * np.eye(len(w))
     fixed[-1, -1] = 1e-6
-    if differences is not None and len(differences):
-        d = np.column_stack((differences, np.zeros(len(differences))))
-        fixed = fixed + penalty * d.T @ d
+    if curb is not None:
+        fixed[:-1, :-1] += curb
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         gradient = x.T @ (p - y) + fixed @ w

@@ -60,3 +60,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, longest: int = 1024, end_id
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return source.mapInArrow(run, PIECES).select(
         "*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+
+
+def write_buckets(pieces: DataFrame, path: str) -> None:
+    """Write packed pieces with a folder for each length, from which a trainer reads batches of equal sequences."""
+    pieces.write.partitionBy("length").parquet(path)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.llm.logistic import fit_logistic, labelled_sample, probability
-from tastegraph.session import work_dir
+from tastegraph.session import stored, work_dir
 
 
 def text_features(text: Column) -> list[Column]:
@@ -39,46 +39,49 @@ def fit_quality(docs: DataFrame, labels: DataFrame, train_rows: int = 10_000) ->
     return fit_logistic(np.array([r.x for r in rows]), np.array([r.label for r in rows]), ridge=0.01).tolist()
 
 
-def _shrunk(groups: DataFrame, prior: Column) -> Column:
-    """Posterior mean of each group's quality, given its ``n`` judgements of mean ``m`` and their variance ``v``.
+def _prior_weight(groups: DataFrame) -> float:
+    """How many documents the prior of a group weighs as much as, 1 to 1000.
 
-    The prior weighs as many documents as the spread within groups outweighs
-    that between them, 1 to 1000.
+    That is how far the spread within groups, of ``n`` judgements with the sum
+    ``s`` and the sum of squares ``q``, outweighs that between them.
     """
-    within, between, mean_n = groups.agg(
-        F.avg("v"), F.var_pop("m"), 1 / F.avg(1 / F.col("n"))).first()
+    mean = F.col("s") / F.col("n")
+    within, between, mean_n = groups.agg(F.avg(F.col("q") / F.col("n") - mean * mean), F.var_pop(mean), 1 / F.avg(1 / F.col("n"))).first()
     spread = max((between or 0) - (within or 0) / (mean_n or 1), 1e-6)
-    weight = min(max((within or 0) / spread, 1.0), 1000.0)
-    return (F.col("n") * F.col("m") + weight * prior) / (F.col("n") + weight)
+    return min(max((within or 0) / spread, 1.0), 1000.0)
 
 
 def score_quality(docs: DataFrame, weights: list[float], site: str = "source", section: str = "lang") -> DataFrame:
     """``docs`` with ``text_score``, ``site_score`` and ``quality_score``, all 0 to 1.
 
     ``site`` and ``section`` name the columns that say where a document comes
-    from; nulls form a group of their own.  The site scores rest on all
-    documents.  Their table is written first, so it is only sent to all
-    executors if it is small.
+    from; nulls form a group of their own.  The site score rests on all other
+    documents of its section, drawn towards those of its site, and these towards
+    the corpus; a document has no say in its own.  The table of sections is
+    written first, so it is only sent to all executors if it is small.
+
+    A null text counts as empty.  Repeated rows are judged each, and count as
+    often for their site.  Earlier scores in ``docs`` are replaced.
     """
+    docs = docs.drop("text_score", "site_score", "quality_score")
     x = text_features(F.col("text"))
     logit = sum((w * c for w, c in zip(weights, x)), F.lit(weights[-1]))
     judged = docs.select(F.col(site).alias("site"), F.col(section).alias("section"), probability(logit).alias("p"))
-    sections = judged.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum("p").alias("s"), F.sum(F.col("p") * F.col("p")).alias("q"))
-    path = work_dir(docs.sparkSession, "site-quality")
-    sections.write.parquet(f"{path}/sections")
-    sections = docs.sparkSession.read.parquet(f"{path}/sections")
-    moments = lambda df: df.withColumn("m", F.col("s") / F.col("n")).withColumn("v", F.col("q") / F.col("n") - F.col("m") * F.col("m"))
-    sites = moments(sections.groupBy("site").agg(*[F.sum(c).alias(c) for c in ("n", "s", "q")]))
+    sections = stored(judged.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum("p").alias("s"), F.sum(F.col("p") * F.col("p")).alias("q")))
+    sites = stored(sections.groupBy("site").agg(*[F.sum(c).alias(c) for c in ("n", "s", "q")]))
     total = sites.agg(F.sum("s") / F.sum("n")).first()[0]
-    overall = F.lit(0.5 if total is None else total)
-    sites = sites.select(F.col("site").alias("of"), _shrunk(sites, overall).alias("site_prior"))
-    parts = moments(sections)
-    parts = parts.join(sites, F.col("site").eqNullSafe(F.col("of")))
-    (parts.select("site", "section", _shrunk(parts, F.col("site_prior")).alias("site_score"))
-     .write.parquet(f"{path}/scores"))
-    scores = docs.sparkSession.read.parquet(f"{path}/scores")
+    overall = 0.5 if total is None else total
+    site_weight, section_weight = _prior_weight(sites), _prior_weight(sections)
+    path = work_dir(docs.sparkSession, "site-quality")
+    (sections.select("site", "section", "n", "s").join(sites.select(F.col("site").alias("of"), F.struct("n", "s").alias("whole")), F.col("site").eqNullSafe(F.col("of")))
+     .select(F.struct("site", "section", "n", "s", "whole").alias("_place")).write.parquet(path))
+    joined = docs.join(docs.sparkSession.read.parquet(path),
+                       docs[site].eqNullSafe(F.col("_place.site")) & docs[section].eqNullSafe(F.col("_place.section")), "left")
+    others = lambda group, prior, weight: (group["s"] - F.col("text_score") + weight * prior) / (group["n"] - 1 + weight)
+    place = F.col("_place")
     log_odds = lambda p: F.log((p + 1e-3) / (1 - p + 1e-3))
-    joined = docs.join(scores.select(F.col("site").alias("_site"), F.col("section").alias("_section"), "site_score"),
-                       docs[site].eqNullSafe(F.col("_site")) & docs[section].eqNullSafe(F.col("_section")), "left")
-    return joined.select(*[docs[c] for c in docs.columns], probability(logit).alias("text_score"), "site_score", probability(
-        logit + log_odds(F.col("site_score")) - log_odds(overall)).alias("quality_score"))
+    return (joined.select(*[docs[c] for c in docs.columns], "_place", probability(logit).alias("text_score"))
+            .withColumn("site_score", F.greatest(F.lit(0.0), F.least(F.lit(1.0), others(place, others(place["whole"], overall, site_weight), section_weight))))
+            .withColumn("quality_score", probability(log_odds(F.col("site_score")) - log_odds(F.lit(overall))
+                                                     + F.log(F.col("text_score") / (1 - F.col("text_score")))))
+            .drop("_place"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegraph.session import stored
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
@@ -65,17 +68,28 @@ def default_rules() -> dict[str, Column]:
     }
 
 
-def cascade_order(measured: DataFrame, rules: Mapping[str, Column], sample_rows: int = 500) -> list[str]:
+def cascade_order(measured: DataFrame, rules: Mapping[str, Column], sample_rows: int = 500, repeats: int = 10) -> list[str]:
     """Names of the rules, by rejected documents per second of work on a sample of ``sample_rows``.
 
+    Each rule judges the sample ``repeats`` times over, and the time of a job
+    that judges nothing is taken off, so that a rule's own work counts and not
+    the start of its job.  Rules within a factor of two keep their given order.
     The order decides only how much work is done, never which documents pass.
     """
-    sample = measured.limit(sample_rows).checkpoint()
-    worth = {}
-    for name, rule in rules.items():
+    sample = stored(measured.limit(sample_rows)).withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+
+    def run(rule: Column) -> tuple[float, int]:
         began = time.perf_counter()
         rejected = sample.agg(F.count_if(rule)).first()[0]
-        worth[name] = rejected / (time.perf_counter() - began)
+        return time.perf_counter() - began, rejected
+
+    nothing = F.col("again") < 0
+    run(nothing)
+    start = min(run(nothing)[0] for _ in range(2))
+    worth = {}
+    for name, rule in rules.items():
+        seconds, rejected = min(run(rule) for _ in range(2))
+        worth[name] = round(math.log2((rejected + 1) / max(seconds - start, 1e-3)))
     return sorted(rules, key=lambda name: -worth[name])
 
 

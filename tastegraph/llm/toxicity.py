@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.llm.logistic import fit_logistic, labelled_sample, probability
+from tastegraph.session import stored
 
 #: Words for groups of people that can stand for each other in a sentence.
 IDENTITY_TERMS = (
@@ -54,15 +55,19 @@ def words_of(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text.cast("string"), F.lit(""))), F.lit(r"\p{L}++"), F.lit(0)))
 
 
-def swapped(row: np.ndarray, groups: Sequence[Sequence[int]]) -> list[np.ndarray]:
-    """``row`` with every group it names replaced by each of the group's alternatives."""
-    out = []
+def swap_penalty(x: np.ndarray, groups: Sequence[Sequence[int]]) -> np.ndarray:
+    """The sum, over all swaps of a group that a row of ``x`` names for another, of the outer square of the change.
+
+    A swap takes one word away and puts another in its place, so the weights
+    ``w`` give ``w @ result @ w``, the sum of squared changes of the score.
+    """
+    out = np.zeros((x.shape[1], x.shape[1]))
     for group in groups:
-        for named in (i for i in group if row[i]):
-            for other in (i for i in group if not row[i]):
-                twin = row.copy()
-                twin[named], twin[other] = 0, 1
-                out.append(twin)
+        for named in group:
+            for other in group:
+                swaps = np.count_nonzero((x[:, named] > 0) & (x[:, other] == 0)) if named != other else 0
+                out[[named, other], [named, other]] += swaps
+                out[[named, other], [other, named]] -= swaps
     return out
 
 
@@ -77,7 +82,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train_rows: int = 15_000, v
     sample = labelled_sample(labels, "toxic", train_rows)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words_of(F.col("text")).alias("words"))
     # The sample has a fixed bound, so it may travel to all executors.
-    train = texts.join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]).checkpoint()
+    train = stored(texts.join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]))
     total, toxic = train.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not total:
         return ToxicityModel({}, 0.0)
@@ -95,9 +100,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train_rows: int = 15_000, v
     for i, row in enumerate(rows):
         x[i, [place[w] for w in row.words]] = 1
     groups = [[place[t] for t in group] for group in terms]
-    differences = [row - twin for row in x[x[:, sorted({i for g in groups for i in g})].any(axis=1)] for twin in swapped(row, groups)]
-    weights = fit_logistic(x, np.array([r.label for r in rows]), ridge=0.5,
-                            differences=np.array(differences), penalty=penalty)
+    weights = fit_logistic(x, np.array([r.label for r in rows]), ridge=0.5, curb=penalty * swap_penalty(x, groups))
     return ToxicityModel({w: float(v) for w, v in zip(chosen, weights) if abs(v) > 1e-9}, float(weights[-1]))
 
 

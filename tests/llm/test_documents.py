@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tastegraph.llm.near_duplicates import near_duplicates
 from tastegraph.llm.personal_data import find_personal_data, mask_personal_data
 from tastegraph.llm.quality_classifier import fit_quality, score_quality
-from tastegraph.llm.quality_rules import apply_quality_rules
+from tastegraph.llm.quality_rules import apply_quality_rules, cascade_order, measures
 from tastegraph.llm.repeated_passages import remove_repeated_passages
-from tastegraph.llm.toxicity import fit_toxicity, score_toxicity
+from tastegraph.llm.toxicity import fit_toxicity, score_toxicity, swap_penalty
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept int, runs string, size int"
 
@@ -148,3 +148,33 @@ def test_empty_tables(spark):
     for result in (near_duplicates(none), remove_repeated_passages(none), apply_quality_rules(none), mask_personal_data(none),
                    score_quality(none, fit_quality(none, none.withColumn("quality", F.lit(1))))):
         assert result.count() == 0
+
+
+def test_a_slow_rule_runs_last_and_an_empty_one_after_a_useful_one(spark):
+    docs = frame(spark, [(i, "word " * 30 + "#" * (i % 2)) for i in range(200)])
+    slow = F.aggregate(F.sequence(F.lit(1), F.lit(3000)), F.lit(0), lambda a, i: (a + i) % 7) + F.col("n_symbols") > 6
+    rules = {"slow": slow, "useless": F.col("n_words") < 0, "useful": F.col("n_symbols") > 0}
+    order = cascade_order(measures(docs), rules)
+    assert order.index("useful") < order.index("useless") and order[-1] == "slow"
+
+
+def test_penalty_of_swaps_equals_the_swapped_copies():
+    import numpy as np
+    x = np.random.default_rng(1).integers(0, 2, (50, 6)).astype(np.float32)
+    groups, want = [(0, 1, 2), (4, 5)], np.zeros((6, 6))
+    for row in x:
+        for named, other in [(a, b) for g in groups for a in g for b in g if row[a] and not row[b]]:
+            change = np.eye(6)[named] - np.eye(6)[other]
+            want += np.outer(change, change)
+    assert np.array_equal(swap_penalty(x, groups), want)
+
+
+def test_a_document_has_no_say_in_its_site_score_and_scoring_twice_works(spark):
+    docs = frame(spark, [(i, "calm words of a story " * (i + 1)) for i in range(9)] + [(9, "#### ||| 77"), (10, None)])
+    docs = docs.withColumn("source", F.when(F.col("doc_id") >= 9, F.concat(F.lit("alone"), "doc_id")).otherwise("s"))
+    weights = [-9.0, -9.0, 0.0, 0.0, -9.0, 0.0, 0.0, 0.0, 1.0]
+    once = score_quality(docs, weights)
+    scores = {r.doc_id: r for r in once.collect()}
+    # Each is its site's only document, so nothing sets their site scores apart.
+    assert scores[9].text_score < 0.5 < scores[10].text_score and abs(scores[9].site_score - scores[10].site_score) < 0.1
+    assert {r.doc_id: r.quality_score for r in score_quality(once, weights).collect()} == {i: r.quality_score for i, r in scores.items()}

@@ -14,6 +14,9 @@ def test_all_stages_leave_packed_sequences_of_kept_documents(spark):
     packed = corpus_pipeline.run(spark, folder)
     sizes = packed.groupBy("doc_id").agg(F.sum("length").alias("n"), F.max("doc_tokens").alias("tokens"))
     assert sizes.where("n <> tokens").isEmpty()
+    # Every file holds sequences of one length.
+    files = packed.groupBy(F.input_file_name()).agg(F.count_distinct("length").alias("lengths"))
+    assert files.where("lengths > 1").isEmpty() and packed.select("length").distinct().count() > 5
     assert sizes.join(landed, "doc_id", "left_anti").isEmpty()
     assert 0.5 * landed.count() < sizes.count() < landed.count()
 
