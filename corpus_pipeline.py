@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tastegraph.llm.jobs import vocabulary_file
 from tastegraph.llm.near_duplicates import near_duplicates
-from tastegraph.llm.packing import pack_documents
+from tastegraph.llm.packing import pack_documents, write_buckets
 from tastegraph.llm.personal_data import mask_personal_data
 from tastegraph.llm.quality_classifier import fit_quality, score_quality
 from tastegraph.llm.repeated_passages import remove_repeated_passages
@@ -63,10 +63,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the landed documents; returns the packed sequences."""
+    """All stages over the landed documents; returns the packed sequences, which lie in a folder for each length."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     path = work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES, 1):
-        stage(spark, docs, data_dir).write.parquet(f"{path}/{number}")
+        out = stage(spark, docs, data_dir)
+        if number < len(STAGES):
+            out.write.parquet(f"{path}/{number}")
+        else:
+            write_buckets(out, f"{path}/{number}")
         docs = spark.read.parquet(f"{path}/{number}")
     return docs
