@@ -349,6 +349,15 @@ def newcomer_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("user").alias("side"), F.col("user_id").alias("id"), "features", "recommended"))
 
 
+def merge_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings with one id per film, written as a table beside that of the moved ids."""
+    from tastegraph.operators.films import duplicate_films, merge_films
+    from tastegraph.sources.keyed import write_keyed
+    ratings, path = read_ratings(spark, data_dir), work_dir(spark, "merged-films")
+    moved = write_keyed(duplicate_films(ratings, read_table(spark, data_dir, "movies")), f"{path}/moved", ["former_id"])
+    return write_keyed(merge_films(ratings, moved), f"{path}/ratings", ["user_id", "movie_id"])
+
+
 def lsh_band_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall and candidates of the MinHash search for each layout of bands, at a target similarity of 0.5."""
     from tastegraph.operators.similarity import band_recall, user_movies
