@@ -516,3 +516,26 @@ def ratings_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     state = work_dir(spark, "ratings-merge")
     merge_daily(spark, ratings, state, days_per_commit=2048, max_commits=2, compact_every=3)
     return merge_daily(spark, ratings, state, days_per_commit=2048, compact_every=3)
+
+
+# ---- history replayed, and data for others ---------------------------------
+
+def popularity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well top-100 lists would have served each past month, from all, 365 or 90 days of ratings."""
+    from tastegraph.operators.backtest import popularity_backtest as backtest
+    return backtest(read_ratings(spark, data_dir), TOP_N)
+
+
+def rating_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for the newest tenth of the ratings; prints their root mean squared error."""
+    from tastegraph.operators.forecast import rating_forecast as forecast
+    predicted = forecast(read_ratings(spark, data_dir))
+    metrics.rmse(predicted).show()
+    return predicted
+
+
+def public_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anonymised CSV files of everyone with at least 20 rated movies; returns all their records."""
+    from tastegraph.sources.release import publish_release
+    return publish_release(read_ratings(spark, data_dir), *(read_table(spark, data_dir, t) for t in ("tags", "movies", "links")),
+                           work_dir(spark, "release"))
