@@ -539,3 +539,9 @@ def public_release(spark: SparkSession, data_dir: str) -> DataFrame:
     from tastegraph.sources.release import publish_release
     return publish_release(read_ratings(spark, data_dir), *(read_table(spark, data_dir, t) for t in ("tags", "movies", "links")),
                            work_dir(spark, "release"))
+
+
+def content_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every catalogue movie, the ten most alike in genres and tags, so that new titles have a list too."""
+    from tastegraph.operators.content_similarity import content_similar_movies as alike
+    return alike(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "tags"))
