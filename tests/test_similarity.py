@@ -205,3 +205,19 @@ def test_band_report_counts_candidates_of_every_layout(spark):
         assert row.n_similar == len(similar) and abs(row.recall - row.n_found / len(similar)) < 1e-12
         assert abs(row.n_found - expected(similar)) <= 0.3 * len(similar) + 5
         assert abs(row.n_candidates - expected([j for *_, j in pairs])) <= 0.3 * len(pairs) + 5
+
+
+def test_a_heavy_user_is_not_gathered_to_find_who_is_active(spark):
+    from tastegraph.operators.ratings import active_ratings
+    from tastegraph.operators.similarity import user_movies
+    from tastegraph.operators.splits import split_ratings
+    rows = ratings_frame(spark, [(1, m % 7, 3.0) for m in range(600)] + [(2, 1, 3.0)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for found, n in ((user_movies(rows, 500), 7), (active_ratings(rows, 500), 600), (split_ratings(rows, min_ratings=500), 600)):
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin [user_id" in plan
+            assert found.count() == n
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
