@@ -221,3 +221,53 @@ def test_a_heavy_user_is_not_gathered_to_find_who_is_active(spark):
             assert found.count() == n
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _crowd(n_users=30, seed=37):
+    """Users who each have most of a small catalogue, so that every two share movies."""
+    rnd = random.Random(seed)
+    return {u: set(rnd.sample(range(300), rnd.randint(100, 290))) for u in range(1, n_users + 1)}
+
+
+def _no_listing(monkeypatch):
+    def listed(*args, **kwargs):
+        raise AssertionError("pairs were listed before they were compared")
+
+    for name in ("prefix_candidates", "prefix_neighbors", "lsh_candidates"):
+        monkeypatch.setattr(f"tastegraph.operators.similarity.{name}", listed)
+    monkeypatch.setattr("tastegraph.operators.similarity.BLOCK_USERS", 1)
+
+
+def test_neighbors_in_a_crowd_are_found_without_listing_pairs(spark, monkeypatch):
+    _no_listing(monkeypatch)
+    sets = _crowd()
+    got = {(r.user_id, r.rank): (r.neighbor_id, r.common_count, r.jaccard) for r in nearest_neighbors(user_movies(_frame(spark, sets), 1), 4).collect()}
+    want = {}
+    for u in sets:
+        mine = sorted((-j, -c, b if a == u else a) for a, b, c, j in brute_pairs(sets) if u in (a, b))[:4]
+        want |= {(u, rank): (other, -c, -j) for rank, (j, c, other) in enumerate(mine, 1)}
+    assert got == want
+
+
+def test_best_pairs_in_a_crowd_are_found_without_listing_pairs(spark, monkeypatch):
+    sets = _crowd()
+    movies = user_movies(_frame(spark, sets), 1)
+    candidates = {(r.user_1, r.user_2) for r in lsh_candidates(minhash_signatures(movies, 3, 9)).collect()}
+    _no_listing(monkeypatch)
+    want = brute_pairs(sets)
+    assert [tuple(r) for r in exact_top_pairs(movies, 20).collect()] == want[:20]
+    assert [tuple(r) for r in lsh_top_pairs(movies, 20, 3, 9).collect()] == [p for p in want if p[:2] in candidates][:20]
+
+
+def test_band_report_of_a_crowd_equals_the_candidates_of_each_layout(spark, monkeypatch):
+    from tastegraph.operators.similarity import band_recall
+    sets = _crowd(20)
+    movies = user_movies(_frame(spark, sets), 1)
+    hashes = {(r.user_id, r.table_id): r.min_hash for r in minhash_signatures(movies, 40, 5).collect()}
+    _no_listing(monkeypatch)
+    similar = {(a, b) for a, b, _, j in brute_pairs(sets) if j >= 0.6}
+    for row in band_recall(movies, 0.6, (5, 20), (1, 2), 5).collect():
+        n = row.rows_per_band
+        found = {(a, b) for a, b in itertools.combinations(sorted(sets), 2)
+                 if any(all(hashes[a, t] == hashes[b, t] for t in range(i * n, i * n + n)) for i in range(row.bands))}
+        assert (row.n_similar, row.n_found, row.n_candidates) == (len(similar), len(similar & found), len(found))
