@@ -9,7 +9,7 @@ from tastegraph.operators.movie_similarity import movie_correlations, similar_mo
 from tastegraph.operators.segments import user_segments
 from tastegraph.operators.similarity import user_movies
 from tests.conftest import ratings_frame
-from tests.test_similarity import _frame, _random_sets, brute_pairs
+from tests.test_similarity import _crowd, _frame, _no_listing, _random_sets, brute_pairs
 
 
 def groups(nodes, links):
@@ -34,6 +34,14 @@ def test_segments_equal_brute_force(spark):
         assert got == {u: (g, list(want.values()).count(g)) for u, g in want.items()}
 
 
+def test_segments_of_a_crowd_are_found_without_listing_pairs(spark, monkeypatch):
+    _no_listing(monkeypatch)
+    sets = _crowd()
+    want = groups(sets, [(a, b) for a, b, _, j in brute_pairs(sets) if j >= 0.7])
+    got = {r.user_id: r.segment_id for r in user_segments(user_movies(_frame(spark, sets), 1), 0.7).collect()}
+    assert got == want and 1 < len(set(want.values())) < len(sets)
+
+
 def _movie_ratings():
     rnd = random.Random(7)
     taste = {m: rnd.choice([1, 2]) for m in range(30)}
