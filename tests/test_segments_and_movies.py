@@ -86,3 +86,20 @@ def test_movie_correlations_equal_brute_force_for_any_chunk_size(spark):
         others = sorted((-round(s, 6), -n, b) for (a, b), (n, s) in both.items() if a == movie)
         assert lists.pop(movie) == [b for *_, b in others[:3]]
     assert not lists
+
+
+def test_pairs_of_movies_leave_a_task_as_finished_sums(spark, monkeypatch):
+    monkeypatch.setattr("tastegraph.operators.movie_similarity.CHUNK_PAIRS", 50)
+    rnd = random.Random(41)
+    # Two users who rated everything, and forty with a few movies each.
+    table = {u: {m: float(rnd.randint(1, 5)) for m in (range(200) if u < 2 else rnd.sample(range(200), 12) + [500, 501])} for u in range(42)}
+    found = movie_correlations(spark.createDataFrame([(u, m, r) for u, movies in table.items() for m, r in movies.items()],
+                                                     "user_id long, movie_id long, rating double"), 5, 300)
+    assert "keys=[movie_1" not in found._jdf.queryExecution().executedPlan().toString()
+    want = {}
+    for a in range(502):
+        for b in range(a + 1, 502):
+            both = [(movies[a], movies[b]) for movies in table.values() if a in movies and b in movies]
+            if len(both) >= 5 and all(len(set(side)) > 1 for side in zip(*both)):
+                want[a, b] = len(both)
+    assert {(r.movie_1, r.movie_2): r.n_common for r in found.collect()} == want and (500, 501) in want and len(want) > 20
