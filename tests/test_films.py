@@ -35,3 +35,16 @@ def test_each_export_file_becomes_its_own_dataset(spark, scratch):
     assert spark.read.parquet(f"{scratch}/movies_3.parquet").first().title == "A, B"
     with pytest.raises(ValueError):
         convert_exports(spark, [f"{scratch}/other.csv"])
+
+
+def test_an_export_file_takes_one_job_of_its_own(spark, scratch):
+    def jobs(n):
+        files = [f"{scratch}/{n}/ratings_{i}.csv" for i in range(n)]
+        os.makedirs(f"{scratch}/{n}")
+        for i, path in enumerate(files):
+            with open(path, "w") as f:
+                f.write("userId,movieId,rating,timestamp\n" + "1,2,3.0,4\n" * i)
+        before = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=-1)
+        assert {r.csv_path: r.n_records for r in convert_exports(spark, files).collect()} == {path: i for i, path in enumerate(files)}
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before
+    assert jobs(12) - jobs(2) <= 12
